@@ -38,20 +38,24 @@ def row_numbers(
     id_col: str = "id",
     num_partitions: int | None = None,
 ) -> DataFrame:
-    """Adds ``id_col``: 1-based position of each row within its group, by ``order_cols``.
+    """Adds ``id_col``: 1-based position of each row within its group, by ``order_cols``
+    ascending (nulls last, so rows with null keys follow all others in their group).
 
-    The combination of group and order columns must be unique. The partition count is fixed
-    explicitly so that adaptive execution keeps it, which makes partition ids stable between
-    the counting pass and the numbering pass (both read the same range shuffle).
+    The combination of group and order columns must be unique. Range bounds are sampled with a
+    seed that changes between executions, so the range-partitioned, position-stamped rows are
+    written once with ``checkpoint()`` to the session's checkpoint folder; the counting pass
+    and the numbering pass both read that copy, which also cuts the lineage of the (expensive)
+    upstream aggregation. The partition count is explicit, so adaptive execution keeps it.
     """
     spark = df.sparkSession
-    keys = [*group_cols, *order_cols]
+    keys = [F.col(c).asc_nulls_last() for c in [*group_cols, *order_cols]]
     n = _partitions(spark, num_partitions)
     ranged = (
         df.repartitionByRange(n, *keys)
         .sortWithinPartitions(*keys)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_pos", F.monotonically_increasing_id())
+        .checkpoint(eager=True)
     )
     counts = ranged.groupBy("_part", *group_cols).agg(
         F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first_pos")

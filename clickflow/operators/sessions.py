@@ -100,7 +100,8 @@ def session_duration(sessions: DataFrame) -> DataFrame:
 def with_session_row_id(sessions: DataFrame, num_partitions: int | None = None) -> DataFrame:
     """Adds ``id``: 1, 2, 3, ... within each file by address then session id (code-point order).
 
-    (source_file, id) identifies a stored session; reruns give the same ids.
+    (source_file, id) identifies a stored session; reruns give the same ids. Groups without an
+    address, if present, are numbered after all sessions of their file.
     """
     return row_numbers(sessions, ["source_file"], ["ip_address", "session_id"], "id", num_partitions)
 

@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,24 +58,22 @@ def load_files(
         return LoadResult()
     headers = {f.path: f.header for f in files if f.header is not None}
     hits = scan_access_csv(spark, [f.path for f in files], headers, settings)
-    # All groups, the no-IP ones included: they give the lines-read audit in the same pass
-    # and are dropped before the write.
-    groups = session_groups(enrich_hits(hits, settings), "hit_order", settings.wrap_days).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        per_file = {
+    # All groups, the no-IP ones included: they give the lines-read audit and are dropped
+    # before the write. They are numbered after every real session of their file, so the ids
+    # of stored sessions are unaffected; the numbering's checkpoint serves audit and write.
+    groups = session_groups(enrich_hits(hits, settings), "hit_order", settings.wrap_days)
+    numbered = with_session_row_id(groups)
+    per_file = {
             r["source_file"]: r
-            for r in groups.groupBy("source_file")
-            .agg(
-                F.sum("num_pages_accessed").alias("hits_read"),
-                F.sum(F.when(F.col("ip_address").isNotNull(), F.col("num_pages_accessed"))).alias("hits_with_ip"),
-                F.count_if(F.col("ip_address").isNotNull()).alias("sessions"),
-            )
-            .collect()
-        }
-        sessions = with_session_row_id(groups.where(F.col("ip_address").isNotNull()))
-        write_sessions(spark, warehouse, sessions)
-    finally:
-        groups.unpersist()
+        for r in numbered.groupBy("source_file")
+        .agg(
+            F.sum("num_pages_accessed").alias("hits_read"),
+            F.sum(F.when(F.col("ip_address").isNotNull(), F.col("num_pages_accessed"))).alias("hits_with_ip"),
+            F.count_if(F.col("ip_address").isNotNull()).alias("sessions"),
+        )
+        .collect()
+    }
+    write_sessions(spark, warehouse, numbered.where(F.col("ip_address").isNotNull()))
     names = [f.file_name for f in files]
     record_loaded_files(spark, warehouse, names, loaded_at)
     audit = []
