@@ -16,9 +16,9 @@ def repeated_hit_ids(hits: DataFrame) -> DataFrame:
     """Export ids on two or more lines, with how many copies, in how many files, and whether
     all copies agree on every column except the file and position.
 
-    One aggregation keyed by ``hit_id``: the file set per id is bounded by the number of files,
-    and equality is tested by comparing the smallest and largest row of each id (they are equal
-    exactly when all rows are; null fields compare equal inside a struct).
+    One aggregation keyed by ``hit_id`` with a single distinct count over the line content:
+    Spark dedupes identical copies map-side and shuffles each distinct content once; the file
+    set per id is bounded by the number of files. Nulls compare equal inside the struct.
     """
     content = [c for c in hits.columns if c not in (*POSITION_COLUMNS, "hit_id")]
     row = F.struct(*[F.col(c) for c in content])
@@ -29,8 +29,7 @@ def repeated_hit_ids(hits: DataFrame) -> DataFrame:
             F.size(F.collect_set("source_file")).cast("bigint").alias("files"),
             F.min("source_file").alias("first_file"),
             F.max("source_file").alias("last_file"),
-            F.min(row).alias("_lo"),
-            F.max(row).alias("_hi"),
+            F.count_distinct(row).alias("_versions"),
         )
         .where(F.col("copies") >= 2)
         .select(
@@ -39,7 +38,7 @@ def repeated_hit_ids(hits: DataFrame) -> DataFrame:
             "files",
             "first_file",
             "last_file",
-            (F.col("_lo") == F.col("_hi")).alias("identical"),
+            (F.col("_versions") == 1).alias("identical"),
         )
     )
 

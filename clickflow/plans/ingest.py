@@ -73,7 +73,7 @@ def load_files(
         )
         .collect()
     }
-    write_sessions(spark, warehouse, numbered.where(F.col("ip_address").isNotNull()))
+    write_sessions(spark, warehouse, numbered.where(F.col("ip_address").isNotNull()), rebalance=False)
     names = [f.file_name for f in files]
     record_loaded_files(spark, warehouse, names, loaded_at)
     audit = []
