@@ -325,3 +325,24 @@ SELECT d.start_date, d.channel, b.step_number, b.step_name, CAST(count(*) AS BIG
 FROM days d CROSS JOIN booking_steps b
 GROUP BY d.start_date, d.channel, b.step_number, b.step_name
 """
+
+ENTRY_PAGE_CONVERSION_SQL = "WITH " + ENRICHED_HITS + r""",
+per_session AS (
+  SELECT source_file, ip_address, session_id, arg_min(channel, hit_seq) AS channel,
+    arg_min(page, hit_seq) AS entry_page, max(accessed_step) AS last_step
+  FROM enriched WHERE ip_address IS NOT NULL
+  GROUP BY source_file, ip_address, session_id
+)
+SELECT channel, entry_page, CAST(count(*) AS BIGINT) AS sessions,
+  CAST(count(*) FILTER (WHERE last_step = 6) AS BIGINT) AS bookings,
+  CAST(count(*) FILTER (WHERE last_step = 6) AS DOUBLE) / count(*) AS booking_rate
+FROM per_session GROUP BY channel, entry_page
+"""
+
+PAGE_RESPONSE_TIMES_SQL = "WITH " + ENRICHED_HITS + r"""
+SELECT page, accessed_step, CAST(count(*) AS BIGINT) AS hits,
+  avg(response_time_microseconds) / 1000.0 AS avg_response_ms,
+  max(response_time_microseconds) / 1000.0 AS max_response_ms,
+  CAST(count(*) FILTER (WHERE response_code >= 500) AS DOUBLE) / count(*) AS server_error_share
+FROM enriched GROUP BY page, accessed_step
+"""

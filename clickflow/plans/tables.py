@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clickflow.config import LoadSettings
-from clickflow.operators import audit, crossfile, funnel, hits, reports, sessions
+from clickflow.operators import audit, crossfile, funnel, hits, pages, reports, sessions
 from clickflow.sources import listing, tables
 
 
@@ -233,3 +233,14 @@ def funnel_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def daily_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
     return funnel.daily_funnel(session_rows(spark, tables_dir), tables.booking_steps(spark, tables_dir))
+
+
+# Page-level reports.
+
+
+def entry_page_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pages.entry_page_conversion(enriched(spark, tables_dir))
+
+
+def step_response_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pages.step_response_times(enriched(spark, tables_dir))

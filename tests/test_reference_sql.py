@@ -49,6 +49,8 @@ CASES = {
     "funnel_conversion": (Q.funnel_conversion, R.FUNNEL_PERCENT_SQL),
     "funnel_comparison": (Q.funnel_comparison, R.FUNNELS_SIDE_BY_SIDE_SQL),
     "daily_funnel": (Q.daily_funnel, R.DAILY_FUNNELS_SQL),
+    "entry_page_conversion": (Q.entry_page_conversion, R.ENTRY_PAGE_CONVERSION_SQL),
+    "step_response_times": (Q.step_response_times, R.PAGE_RESPONSE_TIMES_SQL),
 }
 
 
