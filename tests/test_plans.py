@@ -71,3 +71,29 @@ def test_invariants(spark, tables_dir):
     for prev, cur in zip(reach, reach[1:]):
         if prev.channel == cur.channel:
             assert cur.reached <= prev.reached
+
+
+def test_stored_session_filters_reach_the_scan(spark, tables_dir, tmp_path):
+    from clickflow.operators.sessions import with_session_row_id
+    from clickflow.warehouse import Warehouse, create_tables
+    from clickflow.warehouse.sessions_store import read_sessions, write_sessions
+
+    wh = Warehouse(str(tmp_path / "wh"), database="plans_pushdown")
+    create_tables(spark, wh)
+    write_sessions(spark, wh, with_session_row_id(Q.session_rows(spark, tables_dir)))
+    df = read_sessions(
+        spark, wh, "2026-03-07 00:00:00", "2026-03-09 00:00:00", last_step=6,
+        source_files=["apache_access-p-pal-2026.03.07.csv", "apache_access-p-pal-2026.03.08.csv"],
+    )
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    try:
+        text = plan_text(df)
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    partition_filters = text.split("PartitionFilters: [")[1].split("]")[0]
+    assert "source_file" in partition_filters and "apache_access-p-pal-2026.03.07.csv" in partition_filters
+    pushed = text.split("PushedFilters: [")[1].split("]")[0]
+    assert "GreaterThanOrEqual(session_start_time" in pushed and "LessThan(session_start_time" in pushed
+    assert "EqualTo(last_step,6)" in pushed
+    rows = df.collect()
+    assert rows and all(r.last_step == 6 for r in rows)
