@@ -80,8 +80,9 @@ def funnel_comparison(
         aggs.append(F.count_if((F.col("channel") == web_channel) & reached).alias(f"_w{s}"))
         aggs.append(F.count_if((F.col("channel") == mobile_channel) & reached).alias(f"_m{s}"))
         columns[s] = [f"_w{s}", f"_m{s}"]
-    totals = sessions.agg(*aggs) if aggs else sessions.limit(0).agg(F.count(F.lit(1)).alias("_x"))
-    rows = _unpivot(totals, [], columns, ["cui_reached", "mobile_reached"]) if columns else totals.limit(0)
+    if not numbers:
+        raise ValueError(f"step table has no step at or above {from_step}")
+    rows = _unpivot(sessions.agg(*aggs), [], columns, ["cui_reached", "mobile_reached"])
     names = broadcast_if_small(steps.select(F.col("step_number").cast("int").alias("step_number"), "step_name"))
     return rows.join(names, "step_number", "inner").select(
         "step_number",

@@ -14,6 +14,21 @@ from clickflow.config import FALLBACK_SESSION_PREFIX, LOG_FILE_PATTERN, LoadSett
 
 HIT_KEY = ("source_file", "hit_seq")
 
+# Columns of an enriched hit as published: position, time, ids, address, path and labels.
+ENRICHED_COLUMNS = (
+    "source_file",
+    "hit_seq",
+    "file_date",
+    "ts",
+    "hit_id",
+    "ip_address",
+    "url_path",
+    "session_id",
+    "page",
+    "accessed_step",
+    "channel",
+)
+
 
 def loadable_hits(hits: DataFrame, pattern: str = LOG_FILE_PATTERN) -> DataFrame:
     """Hits whose ``source_file`` is, as a whole name, a loadable daily export."""

@@ -74,23 +74,8 @@ def classify_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hits.with_page_step_channel(loadable(spark, tables_dir)).select("source_file", "hit_seq", "channel")
 
 
-ENRICHED_COLUMNS = (
-    "source_file",
-    "hit_seq",
-    "file_date",
-    "ts",
-    "hit_id",
-    "ip_address",
-    "url_path",
-    "session_id",
-    "page",
-    "accessed_step",
-    "channel",
-)
-
-
 def enrich_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return enriched(spark, tables_dir).select(*ENRICHED_COLUMNS)
+    return enriched(spark, tables_dir).select(*hits.ENRICHED_COLUMNS)
 
 
 def drop_missing_ip(spark: SparkSession, tables_dir: str) -> DataFrame:
