@@ -20,7 +20,7 @@ from clickflow.operators.sessions import session_groups, with_session_row_id
 from clickflow.sources.csv_scan import scan_access_csv
 from clickflow.sources.listing import discover_log_files, list_export_folder, pending_files
 from clickflow.warehouse.sessions_store import write_sessions
-from clickflow.warehouse.tables import Warehouse, read_ledger, record_loaded_files
+from clickflow.warehouse.tables import Warehouse, read_ledger, record_loaded_files, refresh_partitions
 
 AUDIT_SCHEMA = "source_file string, hits_read bigint, hits_with_ip bigint, sessions_written bigint"
 
@@ -74,6 +74,7 @@ def load_files(
         .collect()
     }
     write_sessions(spark, warehouse, numbered.where(F.col("ip_address").isNotNull()), rebalance=False)
+    refresh_partitions(spark, warehouse)
     names = [f.file_name for f in files]
     record_loaded_files(spark, warehouse, names, loaded_at)
     audit = []
