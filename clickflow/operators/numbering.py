@@ -25,10 +25,12 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     return F.broadcast(df) if n <= max_rows else df
 
 
-def _partitions(spark: SparkSession, num_partitions: int | None) -> int:
-    if num_partitions:
-        return num_partitions
-    return max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
+def require_checkpoint_dir(spark: SparkSession) -> None:
+    """Fails clearly when no shared checkpoint folder is configured for the session."""
+    if spark.sparkContext.getCheckpointDir() is None:
+        raise RuntimeError(
+            "no checkpoint folder: set spark.checkpoint.dir to a folder shared by the cluster"
+        )
 
 
 def row_numbers(
@@ -45,13 +47,14 @@ def row_numbers(
     seed that changes between executions, so the range-partitioned, position-stamped rows are
     written once with ``checkpoint()`` to the session's checkpoint folder; the counting pass
     and the numbering pass both read that copy, which also cuts the lineage of the (expensive)
-    upstream aggregation. The partition count is explicit, so adaptive execution keeps it.
+    upstream aggregation. Without ``num_partitions`` adaptive execution sizes the range
+    partitions (coalescing keeps ranges contiguous, so positions stay in key order).
     """
-    spark = df.sparkSession
+    require_checkpoint_dir(df.sparkSession)
     keys = [F.col(c).asc_nulls_last() for c in [*group_cols, *order_cols]]
-    n = _partitions(spark, num_partitions)
+    by_range = df.repartitionByRange(num_partitions, *keys) if num_partitions else df.repartitionByRange(*keys)
     ranged = (
-        df.repartitionByRange(n, *keys)
+        by_range
         .sortWithinPartitions(*keys)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_pos", F.monotonically_increasing_id())
