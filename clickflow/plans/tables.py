@@ -16,14 +16,17 @@ from clickflow.sources import listing, tables
 
 
 def loadable(spark: SparkSession, tables_dir: str, settings: LoadSettings = LoadSettings()) -> DataFrame:
+    """Hits of loadable daily files (whole-name match, optional .gz)."""
     return hits.loadable_hits(tables.access_hits(spark, tables_dir), settings.file_pattern)
 
 
 def enriched(spark: SparkSession, tables_dir: str, settings: LoadSettings = LoadSettings()) -> DataFrame:
+    """Loadable hits with file date, session id, page, step and channel."""
     return hits.enrich_hits(loadable(spark, tables_dir, settings), settings)
 
 
 def session_rows(spark: SparkSession, tables_dir: str, settings: LoadSettings = LoadSettings()) -> DataFrame:
+    """Sessions per (file, address, session id), as the session table stores them."""
     return sessions.finalize_sessions(enriched(spark, tables_dir, settings), "hit_seq", settings.wrap_days)
 
 
