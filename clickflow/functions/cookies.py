@@ -24,9 +24,13 @@ def session_token(
     """First run of at least ``length`` token characters after the exact ``<cookie_name>=``.
 
     Longer runs are cut to ``length``; shorter runs are skipped in favour of a later
-    occurrence. Null when no occurrence qualifies or the cookie is null or empty.
+    occurrence. Null when no occurrence qualifies or the cookie is null or empty. One regex
+    evaluation per row: ``regexp_substr`` gives the leftmost match or null, and the token is
+    the text after the prefix.
     """
-    return F.nullif(F.regexp_extract(cookie, token_regex(cookie_name, length), 1), F.lit(""))
+    prefix = f"{cookie_name}="
+    match = F.regexp_substr(cookie, F.lit(f"{re.escape(cookie_name)}={TOKEN_CHARS}{{{length}}}"))
+    return F.substring(match, len(prefix) + 1, length)
 
 
 def session_id(

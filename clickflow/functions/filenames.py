@@ -18,13 +18,20 @@ def is_loadable_name(name: Column, pattern: str = LOG_FILE_PATTERN) -> Column:
 
 
 def date_text(name: Column, pattern: str = LOG_FILE_PATTERN) -> Column:
-    """The ``YYYY.MM.DD`` part of a loadable name (the pattern's first group); null otherwise."""
-    return F.nullif(F.regexp_extract(name, _whole(pattern), 1), F.lit(""))
+    """The ``YYYY.MM.DD`` part of a loadable name (the pattern's first group); empty text for a
+    name that does not match, so ``file_date`` of it is null. One regex evaluation per row."""
+    return F.regexp_extract(name, _whole(pattern), 1)
+
+
+def date_from_text(text: Column) -> Column:
+    """``YYYY.MM.DD`` text as a date (dots swapped for dashes, then a plain cast, which is far
+    cheaper per row than pattern-based parsing)."""
+    return F.translate(text, ".", "-").try_cast("date")
 
 
 def file_date(name: Column, pattern: str = LOG_FILE_PATTERN) -> Column:
     """The file's date, read from its name as year, month and day."""
-    return F.to_date(date_text(name, pattern), "yyyy.MM.dd")
+    return date_from_text(date_text(name, pattern))
 
 
 def date_label(name: Column, pattern: str = LOG_FILE_PATTERN) -> Column:

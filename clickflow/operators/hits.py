@@ -35,6 +35,27 @@ def loadable_hits(hits: DataFrame, pattern: str = LOG_FILE_PATTERN) -> DataFrame
     return hits.where(cf.is_loadable_name(F.col("source_file"), pattern))
 
 
+def with_file_attributes(hits: DataFrame, pattern: str = LOG_FILE_PATTERN) -> DataFrame:
+    """Loadable hits with ``file_date`` and ``date_label`` from the file name.
+
+    The date text is extracted once per row and both values derive from it (a plain cast,
+    no pattern-based date parsing). Hits of files that are not loadable are dropped.
+    """
+    if {"file_date", "date_label"} <= set(hits.columns):
+        return hits
+    return (
+        loadable_hits(hits, pattern)
+        .withColumn("_date_text", F.regexp_extract(F.col("source_file"), f"^(?:{pattern})$", 1))
+        .withColumns(
+            {
+                "file_date": cf.date_from_text(F.col("_date_text")),
+                "date_label": F.concat(F.col("_date_text"), F.lit(".")),
+            }
+        )
+        .drop("_date_text")
+    )
+
+
 def with_session_token(hits: DataFrame, settings: LoadSettings = LoadSettings()) -> DataFrame:
     return hits.withColumn(
         "session_token", cf.session_token(F.col("cookie"), settings.cookie_name, settings.token_length)
@@ -42,10 +63,15 @@ def with_session_token(hits: DataFrame, settings: LoadSettings = LoadSettings())
 
 
 def with_session_id(hits: DataFrame, settings: LoadSettings = LoadSettings()) -> DataFrame:
-    """Adds ``session_id``: the cookie's token, else ``Unknown_<file date>.`` for the file."""
+    """Adds ``session_id``: the cookie's token, else ``Unknown_<file date>.`` for the file.
+
+    Hits of files that are not loadable are dropped (they have no file date).
+    """
     token = cf.session_token(F.col("cookie"), settings.cookie_name, settings.token_length)
-    label = cf.date_label(F.col("source_file"), settings.file_pattern)
-    return hits.withColumn("session_id", cf.session_id(token, label, FALLBACK_SESSION_PREFIX))
+    out = with_file_attributes(hits, settings.file_pattern)
+    added = "date_label" not in hits.columns
+    out = out.withColumn("session_id", cf.session_id(token, F.col("date_label"), FALLBACK_SESSION_PREFIX))
+    return out.drop("file_date", "date_label") if added else out
 
 
 def with_page_step_channel(hits: DataFrame, settings: LoadSettings = LoadSettings()) -> DataFrame:
@@ -64,13 +90,17 @@ def with_page_step_channel(hits: DataFrame, settings: LoadSettings = LoadSetting
 
 
 def enrich_hits(hits: DataFrame, settings: LoadSettings = LoadSettings()) -> DataFrame:
-    """Every hit with ``file_date``, ``session_id``, ``page``, ``accessed_step`` and ``channel``.
+    """Every loadable hit with ``file_date``, ``session_id``, ``page``, ``accessed_step`` and
+    ``channel``; hits of files that are not loadable are dropped.
 
-    Keeps all of the hit's own columns; nothing is trimmed or case-folded.
+    Keeps all of the hit's own columns; nothing is trimmed or case-folded. File-level values
+    come from the per-file table (one broadcast join), row-level ones from one projection.
     """
-    out = hits.withColumn("file_date", cf.file_date(F.col("source_file"), settings.file_pattern))
-    out = with_session_id(out, settings)
-    return with_page_step_channel(out, settings)
+    token = cf.session_token(F.col("cookie"), settings.cookie_name, settings.token_length)
+    out = with_file_attributes(hits, settings.file_pattern).withColumn(
+        "session_id", cf.session_id(token, F.col("date_label"), FALLBACK_SESSION_PREFIX)
+    )
+    return with_page_step_channel(out.drop("date_label"), settings)
 
 
 def drop_missing_ip(hits: DataFrame) -> DataFrame:

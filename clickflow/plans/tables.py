@@ -22,7 +22,7 @@ def loadable(spark: SparkSession, tables_dir: str, settings: LoadSettings = Load
 
 def enriched(spark: SparkSession, tables_dir: str, settings: LoadSettings = LoadSettings()) -> DataFrame:
     """Loadable hits with file date, session id, page, step and channel."""
-    return hits.enrich_hits(loadable(spark, tables_dir, settings), settings)
+    return hits.enrich_hits(tables.access_hits(spark, tables_dir), settings)
 
 
 def session_rows(spark: SparkSession, tables_dir: str, settings: LoadSettings = LoadSettings()) -> DataFrame:
