@@ -39,6 +39,7 @@ def row_numbers(
     order_cols: list[str],
     id_col: str = "id",
     num_partitions: int | None = None,
+    few_groups: bool = True,
 ) -> DataFrame:
     """Adds ``id_col``: 1-based position of each row within its group, by ``order_cols``
     ascending (nulls last, so rows with null keys follow all others in their group).
@@ -49,6 +50,10 @@ def row_numbers(
     and the numbering pass both read that copy, which also cuts the lineage of the (expensive)
     upstream aggregation. Without ``num_partitions`` adaptive execution sizes the range
     partitions (coalescing keeps ranges contiguous, so positions stay in key order).
+
+    The offsets table holds one row per (range partition, group present in it), at most
+    partitions + groups rows. With ``few_groups`` (groups such as daily files) it is broadcast,
+    so the numbered rows are never shuffled again; otherwise the join is left to the planner.
     """
     require_checkpoint_dir(df.sparkSession)
     keys = [F.col(c).asc_nulls_last() for c in [*group_cols, *order_cols]]
@@ -68,7 +73,7 @@ def row_numbers(
     )
     offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).drop("_n")
     return (
-        ranged.join(offsets, ["_part", *group_cols], "inner")
+        ranged.join(F.broadcast(offsets) if few_groups else offsets, ["_part", *group_cols], "inner")
         .withColumn(id_col, (F.col("_offset") + F.col("_pos") - F.col("_first_pos") + 1).cast("bigint"))
         .drop("_part", "_pos", "_first_pos", "_offset")
     )
