@@ -92,7 +92,9 @@ FUNNEL_CHANNELS: tuple[str, ...] = ("CUI", "Mobile")
 # Inactivity gap that splits cookieless traffic into visits, in minutes.
 INACTIVITY_GAP_MINUTES = 30
 
-# Texts the CSV reader turns into null. "NA" is a country/continent code, not a null.
+# Placeholder texts some exports write for missing values; pass them as
+# ``LoadSettings(null_texts=...)`` to read them as null. "NA" is a country/continent code, never
+# a null. By default only empty fields are null.
 CSV_NULL_TEXTS: tuple[str, ...] = ("", "NaN", "nan", "NULL", "null", "N/A")
 
 
@@ -107,3 +109,4 @@ class LoadSettings:
     channel_rules: ChannelRules = field(default_factory=ChannelRules)
     time_formats: tuple[str, ...] = ()
     wrap_days: bool = False
+    null_texts: tuple[str, ...] = ("",)

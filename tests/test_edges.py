@@ -175,3 +175,14 @@ def test_stream_equals_batch_and_restart_loads_nothing_twice(spark, tmp_path):
     assert streamed == sorted(tuple(r) for r in read_stored_sessions(spark, batch_wh).collect())
     ledger = [r.loaded_file for r in read_ledger(spark, wh).collect()]
     assert sorted(ledger) == sorted(set(ledger)) and len(ledger) == 3
+
+
+def test_placeholder_null_texts_are_opt_in(spark, tmp_path):
+    from clickflow.config import CSV_NULL_TEXTS, LoadSettings
+
+    rows = [hit("2019-11-25 10:00:00.000", "10.0.0.1", "", "/x", "NA", "NA", "Namibia", "null")]
+    path = write_export(str(tmp_path), "apache_access-p-pal-2019.11.25.csv", rows)
+    plain = scan_access_csv(spark, [path]).first()
+    assert (plain.continent_code, plain.country_code, plain.city_name, plain.cookie) == ("NA", "NA", "null", None)
+    opted = scan_access_csv(spark, [path], settings=LoadSettings(null_texts=CSV_NULL_TEXTS)).first()
+    assert (opted.continent_code, opted.country_code, opted.city_name) == ("NA", "NA", None)
