@@ -110,3 +110,6 @@ class LoadSettings:
     time_formats: tuple[str, ...] = ()
     wrap_days: bool = False
     null_texts: tuple[str, ...] = ("",)
+    # Quoted fields spanning lines need multi-line parsing, which reads each file in one task;
+    # off by default so large files split across tasks.
+    multi_line: bool = False

@@ -186,3 +186,15 @@ def test_placeholder_null_texts_are_opt_in(spark, tmp_path):
     assert (plain.continent_code, plain.country_code, plain.city_name, plain.cookie) == ("NA", "NA", "null", None)
     opted = scan_access_csv(spark, [path], settings=LoadSettings(null_texts=CSV_NULL_TEXTS)).first()
     assert (opted.continent_code, opted.country_code, opted.city_name) == ("NA", "NA", None)
+
+
+def test_quoted_newlines_need_multi_line(spark, tmp_path):
+    from clickflow.config import LoadSettings
+
+    # Made-up user agent with an embedded line break, as some bots send.
+    rows = [hit("2019-11-25 10:00:00.000", "10.0.0.1", f"JSESSIONID={A}", "/x"), hit("2019-11-25 10:00:01.000", "10.0.0.2", f"JSESSIONID={B}", "/y")]
+    rows[0]["user_agent_string"] = "bot\nsecond line"
+    path = write_export(str(tmp_path), "apache_access-p-pal-2019.11.25.csv", rows)
+    got = with_line_numbers(scan_access_csv(spark, [path], settings=LoadSettings(multi_line=True))).orderBy("line_no").collect()
+    assert [r.user_agent for r in got] == ["bot\nsecond line", "test-agent"]
+    assert [r.line_no for r in got] == [1, 2]
