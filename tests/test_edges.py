@@ -198,3 +198,13 @@ def test_quoted_newlines_need_multi_line(spark, tmp_path):
     got = with_line_numbers(scan_access_csv(spark, [path], settings=LoadSettings(multi_line=True))).orderBy("line_no").collect()
     assert [r.user_agent for r in got] == ["bot\nsecond line", "test-agent"]
     assert [r.line_no for r in got] == [1, 2]
+
+
+def test_repeated_ids_same_without_the_broadcast_shortcut(spark, odd_dir):
+    from clickflow.operators.audit import repeated_hit_ids
+    from clickflow.plans import tables as Q
+
+    hits = Q.loadable(spark, odd_dir)
+    fast = sorted(tuple(r) for r in repeated_hit_ids(hits).collect())
+    full = sorted(tuple(r) for r in repeated_hit_ids(hits, max_broadcast_ids=0).collect())
+    assert fast == full and fast
