@@ -1,6 +1,6 @@
 """Column expressions: file names, cookies, page rules and time."""
 
-from clickflow.functions.cookies import session_id, session_token, token_regex
+from clickflow.functions.cookies import session_id, session_token, token_regex, token_text, with_session_token
 from clickflow.functions.filenames import date_from_text, date_label, date_text, file_date, is_loadable_name
 from clickflow.functions.pages import channel_of, page_from_index, page_of, rule_index, step_from_index, step_of
 from clickflow.functions.timefn import local_time, parse_event_time, whole_seconds
@@ -22,5 +22,7 @@ __all__ = [
     "step_from_index",
     "step_of",
     "token_regex",
+    "token_text",
     "whole_seconds",
+    "with_session_token",
 ]

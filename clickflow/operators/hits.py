@@ -57,9 +57,8 @@ def with_file_attributes(hits: DataFrame, pattern: str = LOG_FILE_PATTERN) -> Da
 
 
 def with_session_token(hits: DataFrame, settings: LoadSettings = LoadSettings()) -> DataFrame:
-    return hits.withColumn(
-        "session_token", cf.session_token(F.col("cookie"), settings.cookie_name, settings.token_length)
-    )
+    """Adds ``session_token`` from the raw cookie (null when none qualifies)."""
+    return cf.with_session_token(hits, "cookie", "session_token", settings.cookie_name, settings.token_length)
 
 
 def with_session_id(hits: DataFrame, settings: LoadSettings = LoadSettings()) -> DataFrame:
@@ -67,10 +66,11 @@ def with_session_id(hits: DataFrame, settings: LoadSettings = LoadSettings()) ->
 
     Hits of files that are not loadable are dropped (they have no file date).
     """
-    token = cf.session_token(F.col("cookie"), settings.cookie_name, settings.token_length)
-    out = with_file_attributes(hits, settings.file_pattern)
+    out = with_session_token(with_file_attributes(hits, settings.file_pattern), settings)
     added = "date_label" not in hits.columns
-    out = out.withColumn("session_id", cf.session_id(token, F.col("date_label"), FALLBACK_SESSION_PREFIX))
+    out = out.withColumn(
+        "session_id", cf.session_id(F.col("session_token"), F.col("date_label"), FALLBACK_SESSION_PREFIX)
+    ).drop("session_token")
     return out.drop("file_date", "date_label") if added else out
 
 
@@ -96,11 +96,11 @@ def enrich_hits(hits: DataFrame, settings: LoadSettings = LoadSettings()) -> Dat
     Keeps all of the hit's own columns; nothing is trimmed or case-folded. File-level values
     come from the per-file table (one broadcast join), row-level ones from one projection.
     """
-    token = cf.session_token(F.col("cookie"), settings.cookie_name, settings.token_length)
-    out = with_file_attributes(hits, settings.file_pattern).withColumn(
-        "session_id", cf.session_id(token, F.col("date_label"), FALLBACK_SESSION_PREFIX)
+    out = with_session_token(with_file_attributes(hits, settings.file_pattern), settings)
+    out = out.withColumn(
+        "session_id", cf.session_id(F.col("session_token"), F.col("date_label"), FALLBACK_SESSION_PREFIX)
     )
-    return with_page_step_channel(out.drop("date_label"), settings)
+    return with_page_step_channel(out.drop("date_label", "session_token"), settings)
 
 
 def drop_missing_ip(hits: DataFrame) -> DataFrame:
