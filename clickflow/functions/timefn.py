@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickflow.config import LOCAL_OFFSET_HOURS
@@ -36,6 +36,28 @@ def parse_event_time(text: Column, formats: tuple[str, ...] = ()) -> Column:
     ).otherwise(value).cast("timestamp_ntz")
 
 
+def with_event_time(
+    df: DataFrame, text_col: str, out: str = "ts", formats: tuple[str, ...] = ()
+) -> DataFrame:
+    """Adds ``out`` parsed from ``text_col`` as :func:`parse_event_time` does, with the trimmed
+    text and the parsed value staged as columns so each is computed once per row."""
+    staged = df.withColumn("_time_text", F.nullif(F.trim(F.col(text_col)), F.lit("")))
+    text = F.col("_time_text")
+    zoned = text.rlike(_ZONE_SUFFIX)
+    as_instant = F.convert_timezone(None, F.lit("UTC"), text.try_cast("timestamp").cast("timestamp_ntz"))
+    candidates = [F.when(zoned, as_instant).otherwise(text.try_cast("timestamp_ntz"))]
+    for fmt in formats:
+        parsed = F.try_to_timestamp(text, F.lit(fmt))
+        candidates.append(F.convert_timezone(None, F.lit("UTC"), parsed.cast("timestamp_ntz")))
+    staged = staged.withColumn("_time_value", F.coalesce(*candidates).cast("timestamp_ntz"))
+    value = F.col("_time_value")
+    checked = F.when(
+        text.isNotNull() & value.isNull(),
+        F.raise_error(F.concat(F.lit("unparseable request time: "), text)),
+    ).otherwise(value)
+    return staged.withColumn(out, checked.cast("timestamp_ntz")).drop("_time_text", "_time_value")
+
+
 def local_time(ts: Column, offset_hours: int = LOCAL_OFFSET_HOURS) -> Column:
     """Server time shifted to the customers' local time by a fixed offset."""
     return F.timestamp_add("HOUR", F.lit(offset_hours), ts)

@@ -208,3 +208,10 @@ def test_repeated_ids_same_without_the_broadcast_shortcut(spark, odd_dir):
     fast = sorted(tuple(r) for r in repeated_hit_ids(hits).collect())
     full = sorted(tuple(r) for r in repeated_hit_ids(hits, max_broadcast_ids=0).collect())
     assert fast == full and fast
+
+
+def test_unparseable_time_fails_the_load(spark, tmp_path):
+    rows = [hit("2019-11-25 10:00:00.000", "10.0.0.1", f"JSESSIONID={A}", "/x"), hit("25/11/2019 10:00", "10.0.0.2", "", "/y")]
+    path = write_export(str(tmp_path), "apache_access-p-pal-2019.11.25.csv", rows)
+    with pytest.raises(Exception, match="unparseable request time"):
+        scan_access_csv(spark, [path]).select("ts").collect()
