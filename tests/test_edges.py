@@ -215,3 +215,16 @@ def test_unparseable_time_fails_the_load(spark, tmp_path):
     path = write_export(str(tmp_path), "apache_access-p-pal-2019.11.25.csv", rows)
     with pytest.raises(Exception, match="unparseable request time"):
         scan_access_csv(spark, [path]).select("ts").collect()
+
+
+def test_validate_headers_of_a_real_folder(spark, tmp_path):
+    from clickflow.sources.listing import validate_headers, with_headers
+
+    folder = str(tmp_path / "exports")
+    write_golden(folder)
+    write_export(folder, "apache_access-p-pal-2019.11.27.csv", GOLDEN_DAY1, [c for c in STANDARD_HEADER if c != "cookie"])
+    listed = with_headers(spark, discover_log_files(list_export_folder(spark, folder)))
+    got = {r.file_name: (r.missing_columns, r.extra_columns, r.valid) for r in validate_headers(listed).collect()}
+    assert got["apache_access-p-pal-2019.11.25.csv"] == ([], ["customer", "env"], True)
+    assert got["apache_access-p-pal-2019.11.26.csv"] == ([], ["customer", "env", "geoip.postal_code"], True)
+    assert got["apache_access-p-pal-2019.11.27.csv"] == (["cookie"], ["customer", "env"], False)
