@@ -228,3 +228,17 @@ def test_validate_headers_of_a_real_folder(spark, tmp_path):
     assert got["apache_access-p-pal-2019.11.25.csv"] == ([], ["customer", "env"], True)
     assert got["apache_access-p-pal-2019.11.26.csv"] == ([], ["customer", "env", "geoip.postal_code"], True)
     assert got["apache_access-p-pal-2019.11.27.csv"] == (["cookie"], ["customer", "env"], False)
+
+
+def test_header_only_and_empty_folders_load_cleanly(spark, tmp_path):
+    only_header = str(tmp_path / "only_header")
+    write_export(only_header, "apache_access-p-pal-2019.11.27.csv", [])
+    wh = Warehouse(str(tmp_path / "wh"), database="edges_header_only")
+    create_tables(spark, wh)
+    result = ingest.ingest_backlog(spark, only_header, wh)
+    assert result.audit == [("apache_access-p-pal-2019.11.27.csv", 0, 0, 0)]
+    assert read_stored_sessions(spark, wh).count() == 0
+    assert [r.loaded_file for r in read_ledger(spark, wh).collect()] == ["apache_access-p-pal-2019.11.27.csv"]
+    empty = tmp_path / "empty"
+    empty.mkdir()
+    assert ingest.ingest_backlog(spark, str(empty), wh).files == []
