@@ -19,6 +19,10 @@ from clickflow.schema import ATTRIBUTION_COLUMNS, SESSION_COLUMNS
 
 SESSION_KEY = ("source_file", "ip_address", "session_id")
 
+# The same key in the order used for grouping: the sort-based aggregation compares a short key
+# prefix first, and file names share a long common prefix while session ids do not.
+GROUPING_ORDER = ("session_id", "ip_address", "source_file")
+
 SECONDS_PER_DAY = 86_400
 
 
@@ -45,16 +49,14 @@ def _attribution_aggregates(order: str) -> list[Column]:
 
 def sessionize(enriched: DataFrame) -> DataFrame:
     """Time span, step range and hit count per (file, address, session id) of hits with an IP."""
-    return (
-        drop_missing_ip(enriched)
-        .groupBy(*SESSION_KEY)
-        .agg(*_span_aggregates())
-    )
+    spans = drop_missing_ip(enriched).groupBy(*GROUPING_ORDER).agg(*_span_aggregates())
+    return spans.select(*SESSION_KEY, *[c for c in spans.columns if c not in SESSION_KEY])
 
 
 def session_attribution(enriched: DataFrame, order: str = "hit_seq") -> DataFrame:
     """Channel and geography per session, each from the first hit in file order carrying it."""
-    return drop_missing_ip(enriched).groupBy(*SESSION_KEY).agg(*_attribution_aggregates(order))
+    attrs = drop_missing_ip(enriched).groupBy(*GROUPING_ORDER).agg(*_attribution_aggregates(order))
+    return attrs.select(*SESSION_KEY, *ATTRIBUTION_COLUMNS)
 
 
 def duration_seconds(start: Column, end: Column, wrap_days: bool = False) -> Column:
@@ -70,7 +72,7 @@ def session_groups(enriched: DataFrame, order: str = "hit_seq", wrap_days: bool
     first hit in ``order`` (file order) where it is not null. One aggregation, one shuffle.
     """
     return (
-        enriched.groupBy(*SESSION_KEY)
+        enriched.groupBy(*GROUPING_ORDER)
         .agg(*_span_aggregates(), *_attribution_aggregates(order))
         .withColumn(
             "session_duration",

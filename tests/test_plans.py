@@ -24,7 +24,7 @@ def test_no_python_udfs(spark, tables_dir):
 def test_sessions_shuffle_once(spark, tables_dir):
     text = plan_text(Q.finalize_sessions(spark, tables_dir))
     lines = [ln for ln in text.splitlines() if "Exchange" in ln]
-    assert len(lines) == 1 and "hashpartitioning(source_file" in lines[0] and "ip_address" in lines[0]
+    assert len(lines) == 1 and "hashpartitioning(session_id" in lines[0] and "source_file" in lines[0]
 
 
 def test_dimension_joins_broadcast(spark, tables_dir):
