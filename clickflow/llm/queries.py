@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickflow.llm.benchmark_overlap import find_benchmark_passages
+from clickflow.llm.quality import fit_quality, score_quality
 from clickflow.llm.repeated_passages import remove_repeated_passages
+from clickflow.llm.token_counts import count_tokens
 from clickflow.sources.tables import read_table
 
 
@@ -14,3 +19,44 @@ def passages_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     kept = F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256)
     return remove_repeated_passages(docs).select("doc_id", "n_words", "n_removed", kept.alias("kept_sha256"))
+
+
+def benchmark_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents repeat ten or more words in a row of which benchmark items."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    found = find_benchmark_passages(docs, read_table(spark, tables_dir, "benchmark"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ",").cast("binary"), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def token_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tokens of each document, and whether they exceed a context of 2048."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    counted = count_tokens(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > 2048).alias("over_limit"))
+
+
+def _held_out() -> Column:
+    """A fifth of all documents, whose labels no model sees."""
+    return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 5 == 0
+
+
+def _training_rows(spark: SparkSession, tables_dir: str, label: str) -> DataFrame:
+    """Texts with their label, held-out documents left out."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    labels = read_table(spark, tables_dir, "labels").select("doc_id", label)
+    return docs.join(labels.filter(~_held_out() & F.col(label).isNotNull()), "doc_id")
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is of good quality, learned from the labelled ones."""
+    model = fit_quality(_training_rows(spark, tables_dir, "quality"), F.col("quality"))
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    scored = score_quality(docs, model)
+    return scored.select("doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
