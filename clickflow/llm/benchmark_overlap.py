@@ -25,17 +25,11 @@ GRAM = 6
 # Text of the benchmark that is held in a task at once.
 BLOCK_BYTES = 16 << 20
 
-# Words are runs of 0-9, a-z and non-ASCII characters, after A-Z are lower-cased.
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
-_LETTERS = np.zeros(256, dtype=bool)
-_LETTERS[[*range(48, 58), *range(97, 123), *range(128, 256)]] = True
-
 
 def _words(column: pa.Array) -> tuple[T.Words, np.ndarray]:
     block = T.text_block(column)
-    block.data = _LOWER[block.data]
-    words = T.find_words(block, _LETTERS)
+    block.data = T.LOWER[block.data]
+    words = T.find_words(block, T.LETTERS)
     return words, T.hash_words(block.data, words.starts, words.ends)
 
 

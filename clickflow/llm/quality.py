@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickflow.llm import textblocks as T
@@ -93,14 +93,24 @@ class QuadraticDiscriminant:
         return 1 / (1 + np.exp(np.clip(logs[0] - logs[1], -500, 500)))
 
 
-def fit_quality(docs: DataFrame, label: Column, text_col: str = "text", shrinkage: float = 0.05) -> QuadraticDiscriminant:
-    """Fits the model to all rows of ``docs`` whose label is 0 or 1.
+def fit_quality(
+    docs: DataFrame,
+    labels: DataFrame,
+    id_col: str = "doc_id",
+    label_col: str = "quality",
+    text_col: str = "text",
+    shrinkage: float = 0.05,
+) -> QuadraticDiscriminant:
+    """Fits the model to all documents whose id has a row in ``labels`` with the label 0 or 1.
 
+    Texts are measured where they are read, and only the statistics are joined with the labels.
     Spark sums up counts, means and covariances; only these reach the driver. ``shrinkage`` is the
     weight of the identity, scaled to the mean variance. A class without rows gets the statistics
-    of all rows, and without any labelled rows every score is one half.
+    of all rows, and without any labelled rows every score is one half. An id with several labels
+    counts once for each of them.
     """
-    labelled = docs.select(F.col(text_col).alias("text"), label.cast("int").alias("label")).filter("label in (0, 1)")
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    known = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
     added = ", ".join(f"{name} double" for name in STATISTICS)
 
     def start():
@@ -108,7 +118,7 @@ def fit_quality(docs: DataFrame, label: Column, text_col: str = "text", shrinkag
 
     pairs = [(a, b) for i, a in enumerate(STATISTICS) for b in STATISTICS[i:]]
     sums = [F.avg(a).alias(a) for a in STATISTICS] + [F.covar_pop(a, b).alias(f"{a} {b}") for a, b in pairs]
-    measured = map_texts(labelled, "text", start, added)
+    measured = map_texts(texts, "text", start, added).drop("text").join(known.filter("label in (0, 1)"), "id")
     found = {r["label"]: r for r in measured.rollup("label").agg(F.count("*").alias("rows"), *sums).collect()}
     size, total = len(STATISTICS), found.get(None)
     means, whiten, offsets = [], [], []

@@ -8,9 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickflow.llm.benchmark_overlap import find_benchmark_passages
+from clickflow.llm.near_copies import near_copies
 from clickflow.llm.quality import fit_quality, score_quality
 from clickflow.llm.repeated_passages import remove_repeated_passages
 from clickflow.llm.token_counts import count_tokens
+from clickflow.llm.toxicity import fit_toxicity, score_toxicity
 from clickflow.sources.tables import read_table
 
 
@@ -47,16 +49,25 @@ def _held_out() -> Column:
     return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 5 == 0
 
 
-def _training_rows(spark: SparkSession, tables_dir: str, label: str) -> DataFrame:
-    """Texts with their label, held-out documents left out."""
-    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    labels = read_table(spark, tables_dir, "labels").select("doc_id", label)
-    return docs.join(labels.filter(~_held_out() & F.col(label).isNotNull()), "doc_id")
+def _training_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "labels").filter(~_held_out())
 
 
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How likely each document is of good quality, learned from the labelled ones."""
-    model = fit_quality(_training_rows(spark, tables_dir, "quality"), F.col("quality"))
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    scored = score_quality(docs, model)
+    scored = score_quality(docs, fit_quality(docs, _training_labels(spark, tables_dir)))
     return scored.select("doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is toxic, learned from the labelled ones."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    scored = score_toxicity(docs, fit_toxicity(docs, _training_labels(spark, tables_dir)))
+    return scored.select("doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share four fifths of their four-word shingles, and which to keep."""
+    found = near_copies(read_table(spark, tables_dir, "documents"), width=4)
+    return found.select("doc_id", "n_shingles", "component_id", (F.col("doc_id") == F.col("component_id")).alias("kept"))

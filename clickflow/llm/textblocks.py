@@ -29,6 +29,10 @@ def byte_class(excluded: bytes) -> np.ndarray:
 
 # Words split at blanks and ASCII control white space: [^\x20\x09-\x0D]+
 SPACED = byte_class(b" \t\n\x0b\x0c\r")
+# For comparing wording only: runs of 0-9, a-z and non-ASCII characters, once A-Z are lower-cased.
+LETTERS = byte_class(bytes([*range(48), *range(58, 97), *range(123, 128)]))
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
 
 
 def mix(x: np.ndarray) -> np.ndarray:

@@ -20,7 +20,7 @@ def test_separates_held_out_texts(spark):
     rng = random.Random(2)
     rows = [(i, made_up(rng, i % 4), int(i % 4 > 0)) for i in range(400)]
     docs = spark.createDataFrame(rows, "doc_id int, text string, quality int")
-    model = fit_quality(docs.filter("doc_id < 200"), F.col("quality"))
+    model = fit_quality(docs.select("doc_id", "text"), docs.filter("doc_id < 200"))
     scored = score_quality(docs.filter("doc_id >= 200").withColumn("score", F.lit("old")), model).collect()
     assert all((r.score >= 0.5) == bool(r.quality) for r in scored)
 
@@ -46,6 +46,6 @@ def test_odd_rows_get_scores(spark):
     rows = [(1, None, 0), (1, "", 1), (2, "x" * 100000, None), (3, "a " * 50000, 1), (3, "a " * 50000, 1), (4, "é", 5)]
     docs = spark.createDataFrame(rows, "doc_id int, text string, quality int")
     for labelled in (docs, docs.filter("quality = 1"), docs.limit(0)):
-        scores = [r.score for r in score_quality(docs, fit_quality(labelled, F.col("quality"))).collect()]
+        scores = [r.score for r in score_quality(docs, fit_quality(docs, labelled)).collect()]
         assert len(scores) == 6 and all(0 <= s <= 1 for s in scores)
-    assert score_quality(docs.limit(0), fit_quality(docs, F.col("quality"))).count() == 0
+    assert score_quality(docs.limit(0), fit_quality(docs, docs)).count() == 0
