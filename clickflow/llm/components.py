@@ -5,22 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickflow.llm.stored import stored
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """(node, root) for every node in ``edges`` (a, b): the smallest node it is connected with.
 
     Nodes take the smallest root among their neighbours, then the root of that root, until nothing
-    changes. Each round is checkpointed, so plans stay short and lost executors cost one round.
+    changes. Each round is stored, so plans stay short and lost executors cost one round.
     """
-    both = edges.select("a", "b").union(edges.select("b", "a")).distinct().checkpoint()
-    roots = both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("root")).withColumnRenamed("a", "node").checkpoint()
+    both = stored(edges.select("a", "b").union(edges.select("b", "a")).distinct())
+    roots = stored(both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("root")).withColumnRenamed("a", "node"))
     while True:
         near = both.join(roots, both["b"] == roots["node"]).groupBy("a").agg(F.min("root").alias("near"))
         step = roots.join(near, roots["node"] == near["a"]).select(
             "node", F.col("root").alias("old"), F.least("root", "near").alias("root")
         )
         above = roots.select(F.col("node").alias("root"), F.col("root").alias("next"))
-        step = step.join(above, "root").select("node", "old", F.col("next").alias("root")).checkpoint()
+        step = stored(step.join(above, "root").select("node", "old", F.col("next").alias("root")))
         roots = step.select("node", "root")
         if step.filter("root != old").isEmpty():
             return roots

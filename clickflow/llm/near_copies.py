@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from clickflow.llm import textblocks as T
 from clickflow.llm.components import connected_components
 from clickflow.llm.maptexts import map_texts
+from clickflow.llm.stored import stored
 
 # Documents as similar as 0.8 agree in no band with a probability of 5 in a million.
 BANDS, BAND_ROWS = 40, 6
@@ -121,13 +122,16 @@ def _linked(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> Dat
 
 
 def _hubs(members: DataFrame, count: int) -> DataFrame:
-    """(band, hubs) for each group that isn't one component: its smallest id and random others."""
-    member = F.struct("id", "root")
-    hubs = [F.min(member)] + [F.min_by(member, F.xxhash64("id", F.lit(k))) for k in range(1, count)]
+    """(band, hubs) for each group that isn't one component yet: its smallest id and ``count`` others.
+
+    Groups of up to ``count`` members make all of them hubs and are done after that.
+    """
     groups = members.groupBy("band").agg(
-        F.array_distinct(F.array(*hubs)).alias("hubs"), F.min("root").alias("low"), F.max("root").alias("high")
+        F.min("id").alias("least"), F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("n")
     )
-    return groups.filter("low != high").select("band", "hubs")
+    drawn = (F.col("id") == F.col("least")) | (F.pmod(F.xxhash64("id", F.lit(count)), F.col("n")) < count)
+    chosen = members.join(groups.filter("low != high"), "band").filter(drawn)
+    return chosen.groupBy("band").agg(F.collect_list(F.struct("id", "root")).alias("hubs"))
 
 
 def near_copies(
@@ -142,31 +146,31 @@ def near_copies(
     together. Rows without an id are linked with nothing and have no component.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    described = _describe(texts, width).checkpoint()
+    described = stored(_describe(texts, width))
     filled = described.filter("size > 0 and id is not null")
     # Documents with the same set are one component from the start; the smallest id stands for them.
     sets = filled.groupBy("one", "two").agg(F.min("id").alias("id"), F.first("bands").alias("bands"))
     members = sets.select(F.explode("bands").alias("band"), "id")
     shared = members.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1").select("band")
-    members = members.join(shared, "band").withColumn("root", F.col("id")).checkpoint()
+    members = stored(members.join(shared, "band").withColumn("root", F.col("id")))
     texts = texts.join(members.select("id").distinct(), "id", "left_semi")
-    texts = texts.groupBy("id", F.xxhash64("text")).agg(F.first("text").alias("text")).select("id", "text").checkpoint()
+    texts = stored(texts.groupBy("id", F.xxhash64("text")).agg(F.first("text").alias("text")).select("id", "text"))
 
     links = compared = docs.sparkSession.createDataFrame([], "a long, b long")
-    hubs = 1
+    hubs = 0
     while True:
-        members = members.join(_hubs(members, hubs), "band").checkpoint()
+        members = stored(members.join(_hubs(members, hubs), "band"))
         if members.isEmpty():
             break
         pairs = members.select("id", "root", F.explode("hubs").alias("hub")).filter("root != hub.root")
         pairs = pairs.select(F.least("id", "hub.id").alias("a"), F.greatest("id", "hub.id").alias("b")).distinct()
-        pairs = pairs.join(compared, ["a", "b"], "left_anti").checkpoint()
-        links = links.union(_linked(pairs, texts, width, percent)).checkpoint()
+        pairs = stored(pairs.join(compared, ["a", "b"], "left_anti"))
+        links = stored(links.union(_linked(pairs, texts, width, percent)))
         compared = compared.union(pairs)
         rest = members.filter(~F.array_contains("hubs.id", F.col("id"))).select("band", "id")
         roots = connected_components(links).toDF("id", "root")
         members = rest.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
-        hubs = min(hubs * 4, 16)
+        hubs = max(64, 8 * hubs)
     equal = filled.join(sets.select("one", "two", F.col("id").alias("b")), ["one", "two"])
     links = links.union(equal.filter("id != b").select("id", "b"))
     roots = connected_components(links).toDF("id", "component_id")
