@@ -28,17 +28,14 @@ def build_session(master: str | None = None, app_name: str = "clickflow", **conf
     return builder.getOrCreate()
 
 
-def checkpoint_root(spark: SparkSession) -> str | None:
-    """The shared folder the cluster names in ``spark.checkpoint.dir``, if set."""
-    value = spark.conf.get("spark.checkpoint.dir", None)
-    if value:
-        return value
-    return None
+def checkpoint_root(spark: SparkSession) -> str:
+    """The folder the cluster names in ``spark.checkpoint.dir``, or else one in the warehouse.
+
+    Both are shared by the driver and all executors.
+    """
+    return spark.conf.get("spark.checkpoint.dir", None) or f"{spark.conf.get('spark.sql.warehouse.dir')}/scratch"
 
 
 def new_scratch_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder under the shared checkpoint folder for one run's outputs."""
-    root = checkpoint_root(spark)
-    if root is None:
-        raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder shared by the cluster")
-    return f"{root.rstrip('/')}/clickflow-{purpose}-{uuid.uuid4().hex}"
+    return f"{checkpoint_root(spark).rstrip('/')}/clickflow-{purpose}-{uuid.uuid4().hex}"
