@@ -11,6 +11,7 @@ from clickflow.llm.benchmark_overlap import find_benchmark_passages
 from clickflow.llm.near_copies import near_copies
 from clickflow.llm.quality import fit_quality, score_quality
 from clickflow.llm.repeated_passages import remove_repeated_passages
+from clickflow.llm.segmentations import sample_segmentations
 from clickflow.llm.token_counts import count_tokens
 from clickflow.llm.toxicity import fit_toxicity, score_toxicity
 from clickflow.sources.tables import read_table
@@ -71,3 +72,9 @@ def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share four fifths of their four-word shingles, and which to keep."""
     found = near_copies(read_table(spark, tables_dir, "documents"), width=4)
     return found.select("doc_id", "n_shingles", "component_id", (F.col("doc_id") == F.col("component_id")).alias("kept"))
+
+
+def sampled_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Two different piece sequences of each document, for training with varied segmentations."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return sample_segmentations(docs, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")).drop("text")
