@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickflow.llm.benchmark_overlap import find_benchmark_passages
+from clickflow.llm.language import learn_pieces, page_languages
 from clickflow.llm.near_copies import near_copies
+from clickflow.llm.nearest import nearest
 from clickflow.llm.quality import fit_quality, score_quality
 from clickflow.llm.repeated_passages import remove_repeated_passages
 from clickflow.llm.segmentations import sample_segmentations
@@ -78,3 +80,14 @@ def sampled_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Two different piece sequences of each document, for training with varied segmentations."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     return sample_segmentations(docs, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")).drop("text")
+
+
+def page_language_guesses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of every web page, with texts of known language as the model."""
+    model = learn_pieces(read_table(spark, tables_dir, "documents"))
+    return page_languages(read_table(spark, tables_dir, "pages"), model).drop("html")
+
+
+def vector_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest other vectors of every twentieth vector."""
+    return nearest(read_table(spark, tables_dir, "embeddings"), "vec_id % 20 = 0")

@@ -85,6 +85,11 @@ class _Lattice:
         for width, (keys, numbers) in sorted(pieces.by_length.items(), reverse=True):
             place = np.flatnonzero(self.left >= width)
             own = T.hash_words(text, place, place + width)
+            # Most byte ranges are no piece, which their low bits usually show.
+            maybe = np.zeros(1 << 16, bool)
+            maybe[keys & np.uint64(65535)] = True
+            likely = maybe[own & np.uint64(65535)]
+            place, own = place[likely], own[likely]
             slot = np.minimum(np.searchsorted(keys, own), len(keys) - 1)
             hit = keys[slot] == own
             edges.append((place[hit], numbers[slot[hit]], np.full(int(hit.sum()), width)))
@@ -95,7 +100,7 @@ class _Lattice:
         self.edges = np.searchsorted(start, np.arange(size + 1))
         # Sums over all ways from a byte to the end of its word, from the ends backwards.
         ahead, weight = np.zeros(size + 1), pieces.weight[self.piece]
-        left = self.left[start]
+        left = self.left[start].astype(np.uint16)
         back = np.argsort(left, kind="stable")
         bounds = np.searchsorted(left[back], np.arange(1, left.max(initial=0) + 2))
         ends_here = np.zeros(size + 1, bool)

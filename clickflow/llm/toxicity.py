@@ -166,13 +166,13 @@ def _train(texts: pa.Array, toxic: np.ndarray, rounds: int, seed: int) -> Weight
     and two of each clean one, and trains on these.
     """
     rng, read = np.random.default_rng(seed), _read(texts)
-    draw = lambda *shape: rng.normal(0, 0.3, shape).astype(np.float32)
+    draw = lambda *shape: rng.normal(0, 0.3, shape).astype(np.float32)
     h = HIDDEN
     weights = {
         "word": 0.1 * draw(WORD_SLOTS, EMBEDDED), "piece": 0.1 * draw(PIECE_SLOTS, EMBEDDED),
         "in": draw(2, EMBEDDED, 3 * h), "bias": np.zeros((2, 3 * h), np.float32), "back": draw(2, h, 3 * h),
         "look": draw(2 * h), "out": draw(2 * h), "base": np.zeros(1, np.float32),
-    }
+    }
     at, place = np.nonzero(read.windows < len(read.words))
     odds = _log_odds(read.words[read.windows[at, place]], read.rows[at], toxic, WORD_SLOTS)
     weights["word"][:, 0] = odds

@@ -28,7 +28,7 @@ def brute_force(text, items, width):
 
 def test_matches_brute_force(spark, documents):
     rng = random.Random(11)
-    text = lambda n: " ".join(rng.choice("an Of the É x9 two-part".split()) for _ in range(n))
+    text = lambda n: " ".join(rng.choice("an Of the É x9 two-part".split()) for _ in range(n))
     items = [(n, text(rng.randrange(8, 30))) for n in range(12)]
     items += [(20, "Only three words"), (21, "é"), (22, None), (23, "!?"), (None, text(14)), (3, text(12)), (3, items[3][1])]
     docs = [(n, text(rng.randrange(0, 80)) + ", " + (rng.choice(items)[1] or "").upper()) for n in range(80)]

@@ -26,7 +26,7 @@ def brute_force(rows, width, percent):
 
 def test_matches_brute_force(spark, documents):
     rng = random.Random(8)
-    word = lambda: rng.choice("abcdefgh") + rng.choice("klmnop") + str(rng.randrange(30))
+    word = lambda: rng.choice("abcdefgh") + rng.choice("klmnop") + str(rng.randrange(30))
     rows = []
     for family in range(12):
         text = [word() for _ in range(60 if family else 200)]

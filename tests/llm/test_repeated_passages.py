@@ -32,7 +32,7 @@ def test_gaps_survive_packing():
 
 def test_matches_brute_force(spark, documents):
     rng = random.Random(4)
-    text = lambda n: " ".join(rng.choice("ab cd é xyz looooooooooong".split()) for _ in range(n))
+    text = lambda n: " ".join(rng.choice("ab cd é xyz looooooooooong".split()) for _ in range(n))
     shared = text(30)
     rows = [(i, text(rng.randrange(0, 60)) + rng.choice(["", "\n" + shared, "\t " + shared[7:]])) for i in range(60)]
     rows += [(100, None), (101, ""), (102, " \n "), (103, "a " * 3000), (104, shared), (105, shared), (106, "x" * 5000)]

@@ -11,12 +11,12 @@ from clickflow.llm import toxicity as X
 
 def test_gradients_match_differences():
     rng = np.random.default_rng(0)
-    draw = lambda *shape: rng.normal(0, 0.5, shape)
+    draw = lambda *shape: rng.normal(0, 0.5, shape)
     h = X.HIDDEN
     weights = {
         "in": draw(2, X.EMBEDDED, 3 * h), "bias": draw(2, 3 * h), "back": draw(2, h, 3 * h),
         "look": draw(2 * h), "out": draw(2 * h), "base": draw(1),
-    }
+    }
     vectors = np.vstack([draw(9, X.EMBEDDED), np.zeros((1, X.EMBEDDED))])
     windows, error = rng.integers(0, 10, (5, X.WINDOW)), draw(5)
     grad = X._backward(weights, vectors, windows, X._forward(weights, vectors, windows)[1], error)
