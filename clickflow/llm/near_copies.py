@@ -129,7 +129,9 @@ def _hubs(members: DataFrame, count: int) -> DataFrame:
     groups = members.groupBy("band").agg(
         F.min("id").alias("least"), F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("n")
     )
-    drawn = (F.col("id") == F.col("least")) | (F.pmod(F.xxhash64("id", F.lit(count)), F.col("n")) < count)
+    # The same documents are drawn in all groups that they share, so most pairs come up only once.
+    place = F.pmod(F.xxhash64("id", F.lit(count)), F.lit(1 << 20)) / (1 << 20)
+    drawn = (F.col("id") == F.col("least")) | (place * F.col("n") < count)
     chosen = members.join(groups.filter("low != high"), "band").filter(drawn)
     return chosen.groupBy("band").agg(F.collect_list(F.struct("id", "root")).alias("hubs"))
 
@@ -170,7 +172,7 @@ def near_copies(
         rest = members.filter(~F.array_contains("hubs.id", F.col("id"))).select("band", "id")
         roots = connected_components(links).toDF("id", "root")
         members = rest.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
-        hubs = max(64, 8 * hubs)
+        hubs = max(8, 4 * hubs)
     equal = filled.join(sets.select("one", "two", F.col("id").alias("b")), ["one", "two"])
     links = links.union(equal.filter("id != b").select("id", "b"))
     roots = connected_components(links).toDF("id", "component_id")
