@@ -11,30 +11,18 @@ from clickflow.config import LOG_FILE_PATTERN
 # Columns that differ between copies of a re-delivered line by construction.
 POSITION_COLUMNS = ("source_file", "hit_seq")
 
-# Repeated ids up to this many are broadcast so that only their lines are compared in full.
-MAX_BROADCAST_IDS = 1_000_000
 
-
-def repeated_hit_ids(hits: DataFrame, max_broadcast_ids: int = MAX_BROADCAST_IDS) -> DataFrame:
+def repeated_hit_ids(hits: DataFrame) -> DataFrame:
     """Export ids on two or more lines, with how many copies, in how many files, and whether
     all copies agree on every column except the file and position.
 
-    First the repeated ids are found from the ``hit_id`` column alone (a cheap aggregation).
-    When there are at most ``max_broadcast_ids`` of them (checked by a bounded count), they are
-    broadcast and only their lines go on to the exact comparison; otherwise every line does.
-    The comparison is one aggregation keyed by ``hit_id`` with a single distinct count over the
-    line content: identical copies dedupe map-side and each distinct content is shuffled once.
-    The file set per id is bounded by the number of files. Nulls compare equal in the struct.
+    One aggregation keyed by ``hit_id``: a line's content takes part as a SHA-256 digest, and all
+    copies agree if the smallest and largest digests are equal. The digest is taken over JSON,
+    which leaves out nulls and quotes text, so null, empty text and column borders stay distinct.
+    The file set per id is bounded by the number of files.
     """
-    repeated = (
-        hits.groupBy("hit_id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2).select("hit_id")
-    )
-    if repeated.limit(max_broadcast_ids + 1).count() <= max_broadcast_ids:
-        lines = hits.join(F.broadcast(repeated), "hit_id", "left_semi")
-    else:
-        lines = hits
-    content = [c for c in hits.columns if c not in (*POSITION_COLUMNS, "hit_id")]
-    row = F.struct(*[F.col(c) for c in content])
+    content = F.struct(*[F.col(c) for c in hits.columns if c not in (*POSITION_COLUMNS, "hit_id")])
+    lines = hits.select("hit_id", "source_file", F.sha2(F.to_json(content), 256).alias("_digest"))
     return (
         lines.groupBy("hit_id")
         .agg(
@@ -42,17 +30,9 @@ def repeated_hit_ids(hits: DataFrame, max_broadcast_ids: int = MAX_BROADCAST_IDS
             F.size(F.collect_set("source_file")).cast("bigint").alias("files"),
             F.min("source_file").alias("first_file"),
             F.max("source_file").alias("last_file"),
-            F.count_distinct(row).alias("_versions"),
+            (F.min("_digest") == F.max("_digest")).alias("identical"),
         )
         .where(F.col("copies") >= 2)
-        .select(
-            "hit_id",
-            "copies",
-            "files",
-            "first_file",
-            "last_file",
-            (F.col("_versions") == 1).alias("identical"),
-        )
     )
 
 

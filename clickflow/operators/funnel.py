@@ -11,17 +11,11 @@ from pyspark.sql import functions as F
 
 from clickflow.config import FUNNEL_CHANNELS, LOCAL_OFFSET_HOURS
 from clickflow.functions import local_time
-from clickflow.operators.numbering import broadcast_if_small
-
-# The booking step table is a fixed dimension; refuse to inline one larger than this.
-MAX_STEPS = 1_000
 
 
 def step_numbers(steps: DataFrame) -> list[int]:
-    """Sorted step numbers of the (small, bounded) step dimension."""
-    rows = steps.select(F.col("step_number").cast("int")).distinct().limit(MAX_STEPS + 1).collect()
-    if len(rows) > MAX_STEPS:
-        raise ValueError(f"step table holds more than {MAX_STEPS} steps")
+    """Sorted step numbers of the step dimension, one per step of the booking flow."""
+    rows = steps.select(F.col("step_number").cast("int")).distinct().collect()
     return sorted(r[0] for r in rows if r[0] is not None)
 
 
@@ -83,7 +77,7 @@ def funnel_comparison(
     if not numbers:
         raise ValueError(f"step table has no step at or above {from_step}")
     rows = _unpivot(sessions.agg(*aggs), [], columns, ["cui_reached", "mobile_reached"])
-    names = broadcast_if_small(steps.select(F.col("step_number").cast("int").alias("step_number"), "step_name"))
+    names = (steps.select(F.col("step_number").cast("int").alias("step_number"), "step_name"))
     return rows.join(names, "step_number", "inner").select(
         "step_number",
         "step_name",
@@ -113,7 +107,7 @@ def daily_funnel(
         .agg(*aggs)
     )
     rows = _unpivot(per_day, ["start_date", "channel", "sessions"], {s: [f"_r{s}"] for s in numbers}, ["reached"])
-    names = broadcast_if_small(steps.select(F.col("step_number").cast("int").alias("step_number"), "step_name"))
+    names = (steps.select(F.col("step_number").cast("int").alias("step_number"), "step_name"))
     return rows.join(names, "step_number", "inner").select(
         "start_date",
         "channel",

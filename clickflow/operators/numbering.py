@@ -1,4 +1,4 @@
-"""Distributed row numbering and size-checked broadcasts.
+"""Distributed row numbering.
 
 ``row_numbers`` numbers rows 1, 2, 3, ... within each group in a given order without placing
 a whole group in one task: rows are range-partitioned and sorted on (group, order), each
@@ -12,18 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-# Dimension tables at or below this many rows are broadcast; larger ones are shuffled.
-BROADCAST_MAX_ROWS = 100_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``F.broadcast(df)`` when ``df`` holds at most ``max_rows`` rows, else ``df`` unchanged.
-
-    The check counts at most ``max_rows + 1`` rows, so it stays cheap on a large input.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
 
 def require_checkpoint_dir(spark: SparkSession) -> None:
     """Fails clearly when no shared checkpoint folder is configured for the session."""

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from clickflow.config import BOOKING_STEP, LOCAL_OFFSET_HOURS, REPORT_CONTINENTS, REPORT_DAYS
 from clickflow.functions import local_time
-from clickflow.operators.numbering import broadcast_if_small
 from clickflow.operators.sessions import completed_bookings, region_filter
 
 # Default accuracy of approximate percentiles: rank error at most n / accuracy.
@@ -26,7 +25,7 @@ def _is_booking(booking_step: int):
 
 
 def _step_names(steps: DataFrame) -> DataFrame:
-    return broadcast_if_small(
+    return (
         steps.select(F.col("step_number").cast("int").alias("_step"), "step_name")
     )
 
@@ -118,7 +117,7 @@ def duration_by_last_step(sessions: DataFrame, steps: DataFrame) -> DataFrame:
 
 
 def _alpha3(countries: DataFrame) -> DataFrame:
-    return broadcast_if_small(
+    return (
         countries.select(F.col("alpha2").alias("_alpha2"), F.col("alpha3").alias("alpha3_country_code"))
     )
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from clickflow.config import BOOKING_STEP, LOCAL_OFFSET_HOURS, REPORT_CONTINENTS
 from clickflow.functions import local_time, whole_seconds
 from clickflow.operators.hits import drop_missing_ip
-from clickflow.operators.numbering import broadcast_if_small, row_numbers
+from clickflow.operators.numbering import row_numbers
 from clickflow.schema import ATTRIBUTION_COLUMNS, SESSION_COLUMNS
 
 SESSION_KEY = ("source_file", "ip_address", "session_id")
@@ -136,7 +136,7 @@ def customer_local_time(sessions: DataFrame, offset_hours: int = LOCAL_OFFSET_HO
 
 def with_step_name(sessions: DataFrame, steps: DataFrame) -> DataFrame:
     """Sessions with the name of their highest step; step-0 sessions have no match and drop."""
-    names = broadcast_if_small(
+    names = (
         steps.select(F.col("step_number").cast("int").alias("_step"), "step_name")
     )
     return sessions.join(names, F.col("last_step") == F.col("_step"), "inner").drop("_step")
@@ -144,7 +144,7 @@ def with_step_name(sessions: DataFrame, steps: DataFrame) -> DataFrame:
 
 def with_country_alpha3(sessions: DataFrame, countries: DataFrame) -> DataFrame:
     """Adds ``alpha3_country_code`` by exact alpha-2 match; unknown codes give null, no row lost."""
-    codes = broadcast_if_small(
+    codes = (
         countries.select(F.col("alpha2").alias("_alpha2"), F.col("alpha3").alias("alpha3_country_code"))
     )
     return sessions.join(codes, F.col("country_code") == F.col("_alpha2"), "left").drop("_alpha2")

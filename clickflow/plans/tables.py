@@ -131,7 +131,8 @@ def session_duration(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def session_row_id(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Surrogate id per session, 1, 2, ... within its file by address then session id."""
-    return sessions.with_session_row_id(session_rows(spark, tables_dir)).select(
+    keys = session_rows(spark, tables_dir).select("source_file", "ip_address", "session_id")
+    return sessions.with_session_row_id(keys).select(
         "source_file", "id", "ip_address", "session_id"
     )
 

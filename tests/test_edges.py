@@ -200,14 +200,49 @@ def test_quoted_newlines_need_multi_line(spark, tmp_path):
     assert [r.line_no for r in got] == [1, 2]
 
 
-def test_repeated_ids_same_without_the_broadcast_shortcut(spark, odd_dir):
+def test_repeated_ids_compare_whole_lines(spark):
     from clickflow.operators.audit import repeated_hit_ids
-    from clickflow.plans import tables as Q
 
-    hits = Q.loadable(spark, odd_dir)
-    fast = sorted(tuple(r) for r in repeated_hit_ids(hits).collect())
-    full = sorted(tuple(r) for r in repeated_hit_ids(hits, max_broadcast_ids=0).collect())
-    assert fast == full and fast
+    rows = [
+        ("f1", 1, "same", "a", None), ("f2", 9, "same", "a", None),
+        ("f1", 2, "null or empty", "a", None), ("f1", 3, "null or empty", "a", ""),
+        ("f1", 4, "moved border", "ab", "c"), ("f1", 5, "moved border", "a", "bc"),
+        ("f1", 6, "once", "a", "b"),
+    ]
+    hits = spark.createDataFrame(rows, "source_file string, hit_seq long, hit_id string, url_path string, cookie string")
+    assert {tuple(r) for r in repeated_hit_ids(hits).collect()} == {
+        ("same", 2, 2, "f1", "f2", True),
+        ("null or empty", 2, 1, "f1", "f1", False),
+        ("moved border", 2, 1, "f1", "f1", False),
+    }
+
+
+@pytest.mark.parametrize("text", ["2026", "2026-03", "2026-03-02", "10:00:00Z", "10:00:00"])
+def test_incomplete_times_fail(spark, text):
+    with pytest.raises(Exception, match="unparseable request time"):
+        spark.createDataFrame([(text,)], "t string").select(cf.parse_event_time(F.col("t"))).collect()
+
+
+def test_unreadable_number_fails_and_names_the_file(spark, tmp_path):
+    row = hit("2019-11-25 10:00:00.000", "10.0.0.1", f"JSESSIONID={A}", "/x")
+    row["response_code"] = "2OO"  # made up: letters instead of zeros
+    path = write_export(str(tmp_path), "apache_access-p-pal-2019.11.25.csv", [row])
+    with pytest.raises(Exception, match="apache_access-p-pal-2019.11.25.csv: response_code can't be 2OO"):
+        scan_access_csv(spark, [path]).select("response_code").collect()
+
+
+def test_line_numbers_of_a_file_with_several_splits(spark, tmp_path):
+    row = hit("2019-11-25 10:00:00.000", "10.0.0.1", f"JSESSIONID={A}", "/x")
+    path = write_export(str(tmp_path), "apache_access-p-pal-2019.11.25.csv", [row] * 3000)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    try:
+        numbered = with_line_numbers(scan_access_csv(spark, [path]))
+        # Splitting files elsewhere from now on must not matter.
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "100k")
+        assert sorted(r.line_no for r in numbered.select("line_no").collect()) == list(range(1, 3001))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
 
 
 def test_unparseable_time_fails_the_load(spark, tmp_path):
