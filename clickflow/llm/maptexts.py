@@ -14,10 +14,11 @@ from clickflow.llm.textblocks import slices
 Work = Callable[[pa.RecordBatch], dict[str, pa.Array]]
 
 
-def map_texts(docs: DataFrame, text_col: str, start: Callable[[], Work], added: str) -> DataFrame:
+def map_texts(docs: DataFrame, text_col: str, start: Callable[[], Work], added: str, max_bytes: int = 4 << 20) -> DataFrame:
     """``docs`` with the columns of the schema text ``added``, computed from whole texts.
 
-    ``start`` runs once in each task and returns the function that does the work. Input columns
+    ``start`` runs once in each task and returns the function that does the work, which gets rows
+    with about ``max_bytes`` of text at a time. Input columns
     with the name of an added one are replaced; the work can still read them.
     """
     new = T._parse_datatype_string(added)
@@ -27,7 +28,7 @@ def map_texts(docs: DataFrame, text_col: str, start: Callable[[], Work], added:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work = start()
         for batch in batches:
-            for a, b in slices(batch.column(text_col)):
+            for a, b in slices(batch.column(text_col), max_bytes):
                 part = batch.slice(a, b - a)
                 made = work(part)
                 columns = [part.column(n) for n in names] + [made[n] for n in new.names]

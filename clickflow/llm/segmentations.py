@@ -26,6 +26,8 @@ from clickflow.llm.maptexts import map_texts
 
 # Words are cut after so many bytes; no piece crosses the cut.
 LONGEST = 256
+# Text whose lattices are held at once; they take about a hundred times as much memory.
+BATCH = 1 << 20
 
 
 class Pieces:
@@ -289,4 +291,4 @@ def sample_segmentations(
 
         return work
 
-    return map_texts(keyed, text_col, start, added)
+    return map_texts(keyed, text_col, start, added, BATCH)
