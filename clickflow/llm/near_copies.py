@@ -7,7 +7,8 @@ of coordinates are compared on their full sets.
 Within a band's group no document is compared with all others. Some members become hubs, every
 member of another component is compared with the hubs, and hubs that are done leave the group. This
 repeats until each group is one component or used up, so each pair of a group is either compared or
-known to be connected, and groups of thousands of copies need one comparison for each copy.
+known to be connected. Groups of copies need about one comparison for each copy; groups of documents
+that are alike but not linked need up to one for each pair.
 """
 
 from __future__ import annotations
