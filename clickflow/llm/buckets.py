@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 BUCKET_BYTES = 8 << 20
 # Documents without an id come after all others.
 NO_ID = np.iinfo(np.int64).max
+# The shard number under which a bucket gets back its own note.
+NOTE = -1
 
 
 def bucket_count(docs: DataFrame, text: str, bucket_bytes: int = BUCKET_BYTES) -> int:
@@ -56,3 +58,33 @@ def segments(shard: np.ndarray) -> list[tuple[int, int, int]]:
     cuts = np.flatnonzero(shard[1:] != shard[:-1]) + 1
     edges = [0, *cuts.tolist(), len(shard)]
     return [(int(shard[a]), a, b) for a, b in zip(edges[:-1], edges[1:], strict=True)]
+
+
+def new(ranked: np.ndarray) -> np.ndarray:
+    """Where a sorted array holds a value for the first time."""
+    return np.concatenate([[True], ranked[1:] != ranked[:-1]])[: len(ranked)]
+
+
+def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
+    """The shard of each key; it rises with the key."""
+    return (keys >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)
+
+
+def messages(rows: list[tuple], names: list[str]) -> pa.Table:
+    """A table of messages: shard and bucket are numbers, everything else is packed."""
+    columns = list(zip(*rows, strict=True)) or [()] * len(names)
+    kinds = [pa.int32() if n in ("shard", "bucket") else pa.binary() for n in names]
+    return pa.table({n: pa.array(c, k) for n, c, k in zip(names, columns, kinds, strict=True)})
+
+
+def answers(table: pa.Table) -> dict[int, bytes]:
+    """The packed answer of each shard."""
+    return dict(zip(table["shard"].to_pylist(), table["bits"].to_pylist(), strict=True))
+
+
+def bits(flags: np.ndarray) -> bytes:
+    return np.packbits(flags).tobytes()
+
+
+def flags(packed: bytes, count: int) -> np.ndarray:
+    return np.unpackbits(np.frombuffer(packed, np.uint8), count=count).astype(bool)

@@ -12,6 +12,7 @@ from clickflow.llm.language import learn_pieces, page_languages
 from clickflow.llm.near_copies import near_copies
 from clickflow.llm.nearest import nearest
 from clickflow.llm.quality import fit_quality, score_quality
+from clickflow.llm.repeated_bytes import remove_repeated_bytes
 from clickflow.llm.repeated_passages import remove_repeated_passages
 from clickflow.llm.segmentations import sample_segmentations
 from clickflow.llm.token_counts import count_tokens
@@ -26,6 +27,13 @@ def passages_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return remove_repeated_passages(docs).select("doc_id", "n_words", "n_removed", kept.alias("kept_sha256"))
 
 
+def bytes_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each document lies in 400-byte strings that occur again, and what stays."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    found = remove_repeated_bytes(docs)
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def benchmark_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which documents repeat ten or more words in a row of which benchmark items."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")

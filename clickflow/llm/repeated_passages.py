@@ -26,8 +26,6 @@ SKETCH_ROWS = 2
 COUNTERS = 1 << 24
 _STEP = 65535
 
-# The shard number under which a bucket gets back its own note.
-NOTE = -1
 ASK = "shard int, bucket int, keys binary, checks binary, ids binary"
 ANSWER = "bucket int, shard int, bits binary"
 
@@ -65,30 +63,6 @@ class _Windows:
         return T.mix(self.hashes + np.uint64(row + 1)) % np.uint64(shards * COUNTERS)
 
 
-def _messages(rows: list[tuple], names: list[str]) -> pa.Table:
-    """A table of messages: shard and bucket are numbers, everything else is packed."""
-    columns = list(zip(*rows, strict=True)) or [()] * len(names)
-    kinds = [pa.int32() if n in ("shard", "bucket") else pa.binary() for n in names]
-    return pa.table({n: pa.array(c, k) for n, c, k in zip(names, columns, kinds, strict=True)})
-
-
-def _answers(table: pa.Table) -> dict[int, bytes]:
-    return dict(zip(table["shard"].to_pylist(), table["bits"].to_pylist(), strict=True))
-
-
-def _bits(flags: np.ndarray) -> bytes:
-    return np.packbits(flags).tobytes()
-
-
-def _flags(bits: bytes, count: int) -> np.ndarray:
-    return np.unpackbits(np.frombuffer(bits, np.uint8), count=count).astype(bool)
-
-
-def _new(ranked: np.ndarray) -> np.ndarray:
-    """Where a sorted array holds a value for the first time."""
-    return np.concatenate([[True], ranked[1:] != ranked[:-1]])[: len(ranked)]
-
-
 def _sketch(rows: pa.Table, width: int, shards: int) -> pa.Table:
     """First message of a bucket: its sketch, one piece for each shard and row."""
     windows, bucket, out = _Windows(rows, width), rows["bucket"][0].as_py(), []
@@ -100,7 +74,7 @@ def _sketch(rows: pa.Table, width: int, shards: int) -> pa.Table:
         counters = counters[few]
         for shard, a, b in B.segments(counters // np.uint64(COUNTERS)):
             out.append((row * shards + shard, bucket, pack_gaps(counters[a:b] % np.uint64(COUNTERS))))
-    return _messages(out, ["shard", "bucket", "keys"])
+    return B.messages(out, ["shard", "bucket", "keys"])
 
 
 def _merge(asked: pa.Table) -> pa.Table:
@@ -108,9 +82,9 @@ def _merge(asked: pa.Table) -> pa.Table:
     shard, parts = asked["shard"][0].as_py(), [unpack_gaps(x.as_py()) for x in asked["keys"]]
     ranked = np.sort(np.concatenate(parts))
     repeated = np.zeros(COUNTERS, bool)
-    repeated[ranked[~_new(ranked)]] = True
-    out = [(b, shard, _bits(repeated[p[_new(p)]])) for b, p in zip(asked["bucket"].to_pylist(), parts, strict=True)]
-    return _messages(out, ["bucket", "shard", "bits"])
+    repeated[ranked[~B.new(ranked)]] = True
+    out = [(b, shard, B.bits(repeated[p[B.new(p)]])) for b, p in zip(asked["bucket"].to_pylist(), parts, strict=True)]
+    return B.messages(out, ["bucket", "shard", "bits"])
 
 
 def _estimated_repeated(windows: _Windows, shards: int, answers: dict[int, bytes]) -> np.ndarray:
@@ -119,41 +93,36 @@ def _estimated_repeated(windows: _Windows, shards: int, answers: dict[int, bytes
     for row in range(SKETCH_ROWS if len(result) else 0):
         counters = windows.counters(row, shards)
         order = np.argsort(counters)
-        new = _new(counters[order])
+        new = B.new(counters[order])
         parts = B.segments(counters[order][new] // np.uint64(COUNTERS))
-        repeated = np.concatenate([_flags(answers[row * shards + s], b - a) for s, a, b in parts])
+        repeated = np.concatenate([B.flags(answers[row * shards + s], b - a) for s, a, b in parts])
         result[order] &= repeated[np.cumsum(new) - 1]
     return result
 
 
-def _shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
-    """The shard of each key; it rises with the key."""
-    return (keys >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)
-
-
 def _ask(rows: pa.Table, answers: pa.Table, width: int, shards: int) -> pa.Table:
     """Second message of a bucket: each window in question once, with the first document that has it."""
     names = ["shard", "bucket", "keys", "checks", "ids"]
     if not rows.num_rows:
-        return _messages([], names)
+        return B.messages([], names)
     rows = B.in_order(rows)
     bucket, windows = rows["bucket"][0].as_py(), _Windows(rows, width)
-    maybe = _estimated_repeated(windows, shards, _answers(answers))
+    maybe = _estimated_repeated(windows, shards, B.answers(answers))
     keys, at = np.unique(windows.hashes[maybe], return_index=True)
     checks = (windows.hashed(1)[maybe][at] >> np.uint64(32)).astype(np.uint32)
     ids = B.ids_of(rows)[windows.words.rows()[windows.starts[maybe][at]]]
     # A note to itself spares the bucket's last pass the sketches.
-    out = [(shards + bucket, bucket, _bits(maybe), None, None)]
-    for shard, a, b in B.segments(_shard_of(keys, shards)):
+    out = [(shards + bucket, bucket, B.bits(maybe), None, None)]
+    for shard, a, b in B.segments(B.shard_of(keys, shards)):
         out.append((shard, bucket, keys[a:b].tobytes(), checks[a:b].tobytes(), ids[a:b].tobytes()))
-    return _messages(out, names)
+    return B.messages(out, names)
 
 
 def _find_first(asked: pa.Table, shards: int) -> pa.Table:
     """Groups equal windows of one shard and tells each bucket which of them it has first."""
     shard, buckets, names = asked["shard"][0].as_py(), asked["bucket"].to_pylist(), ["bucket", "shard", "bits"]
     if shard >= shards:
-        return _messages([(buckets[0], NOTE, asked["keys"][0].as_py())], names)
+        return B.messages([(buckets[0], B.NOTE, asked["keys"][0].as_py())], names)
     keys, checks, ids = (
         [np.frombuffer(x.as_py(), kind) for x in asked[name]]
         for name, kind in (("keys", np.uint64), ("checks", np.uint32), ("ids", np.int64))
@@ -162,23 +131,23 @@ def _find_first(asked: pa.Table, shards: int) -> pa.Table:
     keys, checks, ids = np.concatenate(keys), np.concatenate(checks), np.concatenate(ids)
     order = np.lexsort((np.repeat(buckets, sizes), ids, checks, keys))
     first = np.empty(len(keys), bool)
-    first[order] = _new(keys[order]) | _new(checks[order])
+    first[order] = B.new(keys[order]) | B.new(checks[order])
     parts = np.split(first, np.cumsum(sizes)[:-1])
-    return _messages([(b, shard, _bits(p)) for b, p in zip(buckets, parts, strict=True)], names)
+    return B.messages([(b, shard, B.bits(p)) for b, p in zip(buckets, parts, strict=True)], names)
 
 
 def _remove(rows: pa.Table, answers: pa.Table, width: int, shards: int) -> pa.Table:
     """Last pass of a bucket: drops the words that later occurrences cover."""
     rows = B.in_order(rows)
-    windows, told = _Windows(rows, width), _answers(answers)
+    windows, told = _Windows(rows, width), B.answers(answers)
     words, block = windows.words, windows.block
     later = np.zeros(len(windows.hashes), bool)
     if rows.num_rows:
-        later = _flags(told[NOTE], len(later))
+        later = B.flags(told[B.NOTE], len(later))
     if later.any():
         keys, at = np.unique(windows.hashes[later], return_index=True)
-        parts = B.segments(_shard_of(keys, shards))
-        first = np.concatenate([_flags(told[s], b - a) for s, a, b in parts])
+        parts = B.segments(B.shard_of(keys, shards))
+        first = np.concatenate([B.flags(told[s], b - a) for s, a, b in parts])
         later[np.flatnonzero(later)[at[first]]] = False
     gone = T.covered(len(words.starts), windows.starts[later], width)
     return pa.table(
