@@ -6,9 +6,11 @@ of coordinates are compared on their full sets.
 
 Within a band's group no document is compared with all others. Some members become hubs, every
 member of another component is compared with the hubs, and hubs that are done leave the group. This
-repeats until each group is one component or used up, so each pair of a group is either compared or
-known to be connected. Groups of copies need about one comparison for each copy; groups of documents
-that are alike but not linked need up to one for each pair.
+repeats until each group is one component or used up, so each pair of a group is compared, known to
+be connected, or ruled out. The first hub is the member that shares most bands with others, which is
+close to the original of edited copies. What is left then is mostly too far from the rest to be
+linked: shingles that at most two documents have bound the overlap with all others, and pairs that
+cannot reach the limit are not formed.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickflow.llm import textblocks as T
@@ -123,18 +125,54 @@ def _linked(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> Dat
 
 
 def _hubs(members: DataFrame, count: int) -> DataFrame:
-    """(band, hubs) for each group that isn't one component yet: its smallest id and ``count`` others.
+    """(band, hubs) for each group that isn't one component yet: its most central member and ``count`` others.
 
     Groups of up to ``count`` members make all of them hubs and are done after that.
     """
     groups = members.groupBy("band").agg(
-        F.min("id").alias("least"), F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("n")
+        F.max(F.struct("weight", "id"))["id"].alias("center"),
+        F.min("root").alias("low"),
+        F.max("root").alias("high"),
+        F.count("*").alias("n"),
     )
     # The same documents are drawn in all groups that they share, so most pairs come up only once.
     place = F.pmod(F.xxhash64("id", F.lit(count)), F.lit(1 << 20)) / (1 << 20)
-    drawn = (F.col("id") == F.col("least")) | (place * F.col("n") < count)
+    drawn = (F.col("id") == F.col("center")) | (place * F.col("n") < count)
     chosen = members.join(groups.filter("low != high"), "band").filter(drawn)
-    return chosen.groupBy("band").agg(F.collect_list(F.struct("id", "root")).alias("hubs"))
+    return chosen.groupBy("band").agg(F.collect_list(F.struct("id", "root", "size", "common")).alias("hubs"))
+
+
+def _may_link(one: Column, two: Column, shared: Column, percent: int) -> Column:
+    """Whether sets can be similar enough that share ``shared`` rare shingles; true if sizes are unknown."""
+    most = F.least(one["common"], two["common"]) + shared
+    return F.coalesce((100 + percent) * most >= percent * (one["size"] + two["size"]), F.lit(True))
+
+
+def _overlaps(texts: DataFrame, width: int) -> tuple[DataFrame, DataFrame]:
+    """What shingles that at most two texts have tell about all overlaps.
+
+    Returns (id, size, common), where ``common`` counts the shingles that three or more texts have, and
+    (a, b, shared) for texts that share shingles with each other only. Ids with several texts have
+    no row in the first table.
+    """
+
+    def start():
+        def work(rows: pa.RecordBatch) -> dict[str, pa.Array]:
+            hashes, own = shingles(rows.column("text"), width)
+            edges = np.searchsorted(own, np.arange(rows.num_rows + 1)).astype(np.int32)
+            return {"shingles": pa.ListArray.from_arrays(pa.array(edges), pa.array(hashes.view(np.int64)))}
+
+        return work
+
+    spread = stored(map_texts(texts, "text", start, "shingles array<long>").drop("text"))
+    counted = spread.select("id", F.explode("shingles").alias("shingle")).groupBy("shingle")
+    rare = counted.agg(F.count("*").alias("n"), F.min("id").alias("a"), F.max("id").alias("b")).filter("n <= 2")
+    pairs = stored(rare.groupBy("a", "b").agg(F.count("*").alias("shared")))
+    both = pairs.select("shared", F.explode(F.array_distinct(F.array("a", "b"))).alias("id"))
+    sizes = spread.groupBy("id").agg(F.count("*").alias("texts"), F.first(F.size("shingles")).alias("size"))
+    known = sizes.filter("texts = 1").join(both.groupBy("id").agg(F.sum("shared").alias("rare")), "id", "left")
+    known = known.select("id", "size", (F.col("size") - F.coalesce("rare", F.lit(0))).alias("common"))
+    return stored(known), pairs.filter("a != b")
 
 
 def near_copies(
@@ -154,8 +192,12 @@ def near_copies(
     # Documents with the same set are one component from the start; the smallest id stands for them.
     sets = filled.groupBy("one", "two").agg(F.min("id").alias("id"), F.first("bands").alias("bands"))
     members = sets.select(F.explode("bands").alias("band"), "id")
-    shared = members.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1").select("band")
-    members = stored(members.join(shared, "band").withColumn("root", F.col("id")))
+    shared = members.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1")
+    members = stored(members.join(shared, "band"))
+    weights = members.groupBy("id").agg(F.sum("n").alias("weight"))
+    unknown = F.lit(None).cast("long")
+    members = members.join(weights, "id").select("band", "id", "weight", F.col("id").alias("root"))
+    members = stored(members.withColumns({"size": unknown, "common": unknown}))
     texts = texts.join(members.select("id").distinct(), "id", "left_semi")
     texts = stored(texts.groupBy("id", F.xxhash64("text")).agg(F.first("text").alias("text")).select("id", "text"))
 
@@ -165,12 +207,23 @@ def near_copies(
         members = stored(members.join(_hubs(members, hubs), "band"))
         if members.isEmpty():
             break
-        pairs = members.select("id", "root", F.explode("hubs").alias("hub")).filter("root != hub.root")
+        able = F.filter("hubs", lambda h: (h["root"] != F.col("root")) & _may_link(F.struct("size", "common"), h, F.lit(0), percent))
+        pairs = members.select("id", F.explode(able).alias("hub"))
         pairs = pairs.select(F.least("id", "hub.id").alias("a"), F.greatest("id", "hub.id").alias("b")).distinct()
         pairs = stored(pairs.join(compared, ["a", "b"], "left_anti"))
         links = stored(links.union(_linked(pairs, texts, width, percent)))
         compared = compared.union(pairs)
-        rest = members.filter(~F.array_contains("hubs.id", F.col("id"))).select("band", "id")
+        rest = members.filter(~F.array_contains("hubs.id", F.col("id"))).drop("hubs", "root")
+        if not hubs:
+            rest = stored(rest)
+            known, close = _overlaps(texts.join(rest.select("id").distinct(), "id", "left_semi"), width)
+            rest = rest.drop("size", "common").join(known, "id", "left")
+            one, two = (known.select(F.col("id").alias(x), F.struct("size", "common").alias(f"of_{x}")) for x in "ab")
+            close = close.join(one, "a", "left").join(two, "b", "left")
+            close = close.filter(_may_link(F.col("of_a"), F.col("of_b"), F.col("shared"), percent)).select("a", "b")
+            close = stored(close.join(compared, ["a", "b"], "left_anti"))
+            links = stored(links.union(_linked(close, texts, width, percent)))
+            compared = compared.union(close)
         roots = connected_components(links).toDF("id", "root")
         members = rest.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
         hubs = max(8, 4 * hubs)
