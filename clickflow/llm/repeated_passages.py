@@ -136,7 +136,7 @@ def _find_first(asked: pa.Table, shards: int) -> pa.Table:
     return B.messages([(b, shard, B.bits(p)) for b, p in zip(buckets, parts, strict=True)], names)
 
 
-def _remove(rows: pa.Table, answers: pa.Table, width: int, shards: int) -> pa.Table:
+def _remove(rows: pa.Table, answers: pa.Table, width: int, shards: int, layout: bool) -> pa.Table:
     """Last pass of a bucket: drops the words that later occurrences cover."""
     rows = B.in_order(rows)
     windows, told = _Windows(rows, width), B.answers(answers)
@@ -150,10 +150,11 @@ def _remove(rows: pa.Table, answers: pa.Table, width: int, shards: int) -> pa.Ta
         first = np.concatenate([B.flags(told[s], b - a) for s, a, b in parts])
         later[np.flatnonzero(later)[at[first]]] = False
     gone = T.covered(len(words.starts), windows.starts[later], width)
+    write = T.cut_words if layout else T.join_words
     return pa.table(
         {
             "id": rows["id"],
-            "text": T.join_words(block, words, ~gone, rows["text"].is_null()),
+            "text": write(block, words, ~gone, rows["text"].is_null()),
             "n_words": pa.array(words.counts(), pa.int64()),
             "n_removed": pa.array(np.diff(np.concatenate([[0], np.cumsum(gone)])[words.first]), pa.int64()),
             **{name: rows[name] for name in rows.column_names if name == "carried"},
@@ -162,12 +163,19 @@ def _remove(rows: pa.Table, answers: pa.Table, width: int, shards: int) -> pa.Ta
 
 
 def remove_repeated_passages(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 20, bucket_bytes: int = B.BUCKET_BYTES
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    width: int = 20,
+    bucket_bytes: int = B.BUCKET_BYTES,
+    keep_layout: bool = False,
 ) -> DataFrame:
     """Removes every word that a window of ``width`` words covers which also starts earlier.
 
     Returns one row per input row: all input columns, with the kept words joined by one blank as
-    the text, plus ``n_words`` and ``n_removed`` (these replace input columns of that name). Words
+    the text, plus ``n_words`` and ``n_removed`` (these replace input columns of that name). With
+    ``keep_layout`` the text keeps its line breaks, tabs and indentation instead: only the removed
+    words and the white space after each of them are cut out. Words
     are runs without blanks and ASCII control white space. Windows are judged on the input, not on
     what is left. Null texts stay null and have no words; texts of fewer than ``width`` words stay
     whole. Rows that share an id count as documents of their own. Rows without an id come last.
@@ -193,7 +201,7 @@ def remove_repeated_passages(
     kept = (
         dealt.groupBy("bucket")
         .cogroup(found.groupBy("bucket"))
-        .applyInArrow(lambda rows, told: _remove(rows, told, width, shards), result)
+        .applyInArrow(lambda rows, told: _remove(rows, told, width, shards, keep_layout), result)
     )
     columns = {id_col: F.col("id").cast(docs.schema[id_col].dataType), text_col: F.col("text")}
     columns |= {c: F.col("carried").getField(c) for c in others}

@@ -180,6 +180,24 @@ def join_words(block: TextBlock, words: Words, kept: np.ndarray, null: pa.Array)
     data = block.data[:size].copy()
     data[words.ends[followed]] = 0x20
     chosen[words.ends[followed]] = True
+    return _chosen_bytes(block, data, chosen, null)
+
+
+def cut_words(block: TextBlock, words: Words, kept: np.ndarray, null: pa.Array) -> pa.Array:
+    """Each row's text without the words that aren't kept and the white space after them.
+
+    All other bytes stay as they are; rows marked in ``null`` become null.
+    """
+    size = int(block.bounds[-1])
+    ends = np.append(words.starts, size)[1:]
+    ends[words.first[1:][words.counts() > 0] - 1] = block.bounds[1:][words.counts() > 0]
+    change = np.zeros(size + 1, np.int64)
+    np.add.at(change, words.starts[~kept], 1)
+    np.add.at(change, ends[~kept], -1)
+    return _chosen_bytes(block, block.data[:size], np.cumsum(change)[:size] == 0, null)
+
+
+def _chosen_bytes(block: TextBlock, data: np.ndarray, chosen: np.ndarray, null: pa.Array) -> pa.Array:
     length = np.concatenate([[0], np.cumsum(chosen)])[block.bounds]
     valid = ~np.asarray(null.to_numpy(zero_copy_only=False) if isinstance(null, pa.Array) else null.to_numpy(), bool)
     buffers = [pa.py_buffer(np.packbits(valid, bitorder="little")), pa.py_buffer(length), pa.py_buffer(data[chosen])]

@@ -33,8 +33,12 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: st
 
 
 def remove_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Cuts passages of 20 words that an earlier document has; documents left empty by it go."""
-    kept = remove_repeated_passages(docs).filter("n_removed = 0 or n_removed < n_words").select(*docs.columns)
+    """Cuts passages of 20 words that an earlier document has; documents left empty by it go.
+
+    What stays of a text keeps its line breaks and indentation.
+    """
+    found = remove_repeated_passages(docs, keep_layout=True)
+    kept = found.filter("n_removed = 0 or n_removed < n_words").select(*docs.columns)
     return kept.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 
@@ -18,3 +19,12 @@ def test_stages_keep_columns_and_only_remove(spark, request, folder):
     assert docs.filter("size(pieces) = 0").count() == 0
     empty = before.limit(0)
     assert all(stage(spark, empty, tables_dir).count() == 0 for _, stage in corpus_pipeline.STAGES)
+
+
+def test_removing_repeats_keeps_the_layout(spark, documents):
+    passage = "\n".join(f"w{i}" for i in range(20))
+    texts = [f"\tfirst  line\r\n\n    {passage}\n", " \n  clean\ttext \n", f"é  x\n\n  {passage}\n\ty  z\n", passage, "", None]
+    docs = documents(list(enumerate(texts))).withColumn("n_chars", F.char_length("text"))
+    got = {r.doc_id: (r.text, r.n_chars) for r in corpus_pipeline.remove_repeats(spark, docs, "").collect()}
+    want = {0: texts[0], 1: texts[1], 2: "é  x\n\n  y  z\n", 4: "", 5: None}
+    assert got == {i: (t, None if t is None else len(t)) for i, t in want.items()}
