@@ -48,7 +48,7 @@ def _winnowed(hashes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
 class _Index:
     """Windows of benchmark items. ``keys`` is sorted; ``items`` has the item of each key."""
 
-    def __init__(self, items: pa.Table, width: int):
+    def __init__(self, items: pa.Table, width: int, short_items: bool):
         words, hashes = _words(items["text"].combine_chunks())
         self.width, self.names = width, items["item_id"].to_pylist()
         least, keys = _winnowed(hashes, width)
@@ -59,7 +59,7 @@ class _Index:
         self.maybe[self.prints & np.uint64((1 << 20) - 1)] = True
         self.by_width = {width: self._sorted(keys[starts], words.rows()[starts])}
         # An item of fewer words is one window of its own width.
-        sizes = words.counts()
+        sizes = words.counts() if short_items else np.zeros(0, np.int64)
         for size in sorted(set(sizes[(sizes > 0) & (sizes < width)].tolist())):
             rows = np.flatnonzero(sizes == size)
             self.by_width[size] = self._sorted(T.hash_windows(hashes, size)[words.first[rows]], rows)
@@ -113,10 +113,12 @@ def find_benchmark_passages(
     item_text_col: str = "text",
     width: int = 10,
     block_bytes: int = BLOCK_BYTES,
+    short_items: bool = True,
 ) -> DataFrame:
     """Adds to each document what it shares with benchmark items.
 
-    A window is ``width`` consecutive words of an item, or all of a shorter one. New columns,
+    A window is ``width`` consecutive words of an item, or all of a shorter one; without
+    ``short_items``, shorter ones have no window. New columns,
     which replace input columns of the same name: ``n_words``; ``n_hit``, the words inside any
     occurrence of a window; ``hit_words``, these words as a bitmap, first word in the highest bit;
     ``item_ids``, the ids, as text and in text order, of items whose windows occur. Null texts have
@@ -132,7 +134,7 @@ def find_benchmark_passages(
     found = docs.withColumns({"hit_words": F.lit(None).cast("binary"), "item_ids": F.lit(None).cast("array<string>")})
     for number in range(blocks):
         block = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == number)
-        sent = docs.sparkSession.sparkContext.broadcast(_Index(block.toArrow(), width))
+        sent = docs.sparkSession.sparkContext.broadcast(_Index(block.toArrow(), width, short_items))
 
         def start(sent=sent):
             index = sent.value

@@ -43,8 +43,11 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 
 def drop_benchmark_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keeps documents that share no ten words in a row with a benchmark item."""
-    found = find_benchmark_passages(docs, read_table(spark, tables_dir, "benchmark"))
+    """Keeps documents that share no ten words in a row with a benchmark item.
+
+    Items of fewer than ten words remove nothing, as any text may have their few words by chance.
+    """
+    found = find_benchmark_passages(docs, read_table(spark, tables_dir, "benchmark"), short_items=False)
     return found.filter("n_hit = 0").select(*docs.columns)
 
 

@@ -28,3 +28,11 @@ def test_removing_repeats_keeps_the_layout(spark, documents):
     got = {r.doc_id: (r.text, r.n_chars) for r in corpus_pipeline.remove_repeats(spark, docs, "").collect()}
     want = {0: texts[0], 1: texts[1], 2: "é  x\n\n  y  z\n", 4: "", 5: None}
     assert got == {i: (t, None if t is None else len(t)) for i, t in want.items()}
+
+
+def test_short_benchmark_items_remove_nothing(spark, documents, scratch):
+    item = "one two three four five six seven eight nine ten"
+    bench = spark.createDataFrame([(1, "the"), (2, item)], "item_id int, text string")
+    bench.write.parquet(f"{scratch}/benchmark.parquet")
+    docs = documents([(1, "the cat"), (2, f"the {item}"), (3, item[4:])])
+    assert {r.doc_id for r in corpus_pipeline.drop_benchmark_documents(spark, docs, scratch).collect()} == {1, 3}
