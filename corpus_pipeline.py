@@ -27,9 +27,13 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group; those without an id all stay."""
-    groups = near_copies(docs).filter("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(groups, "doc_id", "left_anti").select(*docs.columns)
+    """Keeps one row of each group: the one with the smallest id, or one without an id if none has any."""
+    # Ids can be missing or repeated, so rows get keys of their own, which are stored to stay the same.
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()))
+    groups = near_copies(rows, id_col="_row").join(rows.select("_row", "doc_id"), "_row")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "_row"))
+    kept = groups.groupBy("component_id").agg(first["_row"].alias("_row"))
+    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
 
 
 def remove_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

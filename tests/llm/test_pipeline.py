@@ -36,3 +36,11 @@ def test_short_benchmark_items_remove_nothing(spark, documents, scratch):
     bench.write.parquet(f"{scratch}/benchmark.parquet")
     docs = documents([(1, "the cat"), (2, f"the {item}"), (3, item[4:])])
     assert {r.doc_id for r in corpus_pipeline.drop_benchmark_documents(spark, docs, scratch).collect()} == {1, 3}
+
+
+def test_one_row_of_each_group_stays(spark, documents):
+    a, b, c = (" ".join(f"{x}{i}" for i in range(50)) for x in "abc")
+    rows = [(None, a), (4, a), (1, a), (1, a), (1, b), (2, b + " end"), (None, c), (None, c), (3, ""), (3, ""), (None, None)]
+    got = corpus_pipeline.keep_one_of_near_copies(spark, documents(rows), "").collect()
+    want = [(1, a), (1, b), (None, c), (3, ""), (3, ""), (None, None)]
+    assert sorted(map(str, ((r.doc_id, r.text) for r in got))) == sorted(map(str, want))
