@@ -10,6 +10,11 @@ from clickflow.config import LOG_FILE_PATTERN
 
 # Columns that differ between copies of a re-delivered line by construction.
 POSITION_COLUMNS = ("source_file", "hit_seq")
+# By default, JSON has times in whole milliseconds.
+EXACT_TIMES = {
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
 
 
 def repeated_hit_ids(hits: DataFrame) -> DataFrame:
@@ -22,7 +27,7 @@ def repeated_hit_ids(hits: DataFrame) -> DataFrame:
     The file set per id is bounded by the number of files.
     """
     content = F.struct(*[F.col(c) for c in hits.columns if c not in (*POSITION_COLUMNS, "hit_id")])
-    lines = hits.select("hit_id", "source_file", F.sha2(F.to_json(content), 256).alias("_digest"))
+    lines = hits.select("hit_id", "source_file", F.sha2(F.to_json(content, EXACT_TIMES), 256).alias("_digest"))
     return (
         lines.groupBy("hit_id")
         .agg(

@@ -217,6 +217,16 @@ def test_repeated_ids_compare_whole_lines(spark):
     }
 
 
+@pytest.mark.parametrize("kind", ["timestamp", "timestamp_ntz"])
+def test_repeated_ids_compare_microseconds(spark, kind):
+    from clickflow.operators.audit import repeated_hit_ids
+
+    rows = [("f1", 1, "a", "10:00:00.000001"), ("f1", 2, "a", "10:00:00.000002"), ("f1", 3, "b", "10:00:00.000001"), ("f1", 4, "b", "10:00:00.000001")]
+    hits = spark.createDataFrame(rows, "source_file string, hit_seq long, hit_id string, t string")
+    hits = hits.select("source_file", "hit_seq", "hit_id", F.concat(F.lit("2026-03-07 "), "t").cast(kind).alias("ts"))
+    assert {(r.hit_id, r.identical) for r in repeated_hit_ids(hits).collect()} == {("a", False), ("b", True)}
+
+
 @pytest.mark.parametrize("text", ["2026", "2026-03", "2026-03-02", "10:00:00Z", "10:00:00"])
 def test_incomplete_times_fail(spark, text):
     with pytest.raises(Exception, match="unparseable request time"):
