@@ -24,8 +24,6 @@ from pyspark.sql import functions as F
 from clickflow.llm import textblocks as T
 from clickflow.llm.maptexts import map_texts
 
-# Words are cut after so many bytes; no piece crosses the cut.
-LONGEST = 256
 # Text whose lattices are held at once; they take about a hundred times as much memory.
 BATCH = 1 << 20
 
@@ -102,9 +100,9 @@ class _Lattice:
         self.edges = np.searchsorted(start, np.arange(size + 1))
         # Sums over all ways from a byte to the end of its word, from the ends backwards.
         ahead, weight = np.zeros(size + 1), pieces.weight[self.piece]
-        left = self.left[start].astype(np.uint16)
+        left = self.left[start].astype(np.uint16 if self.left.max(initial=0) < 65536 else np.int64)
         back = np.argsort(left, kind="stable")
-        bounds = np.searchsorted(left[back], np.arange(1, left.max(initial=0) + 2))
+        bounds = np.searchsorted(left[back], np.arange(1, int(left.max(initial=0)) + 2))
         ends_here = np.zeros(size + 1, bool)
         ends_here[self.first] = True
         for a, b in zip(bounds[:-1], bounds[1:], strict=True):
@@ -149,7 +147,8 @@ def _search(lattice: _Lattice, ways: list[np.ndarray], begins: list[np.ndarray],
     """The different ways through one text with the highest noisy values, as many as ``ways``.
 
     ``ways`` are independent draws through all words of the text; a branch that leaves an earlier
-    way goes on along the next of them. Returns (edges, log-probability, value) and the next value.
+    way goes on along the next of them once both are at the same byte. Returns (edges,
+    log-probability, value) and the next value.
     """
     queue: list[tuple] = []
     found: list[tuple[np.ndarray, float, float]] = []
@@ -169,20 +168,20 @@ def _search(lattice: _Lattice, ways: list[np.ndarray], begins: list[np.ndarray],
     while queue and len(found) < len(ways):
         value, source, at, taken = heapq.heappop(queue)
         way = found[source][0]
+        word = int(np.searchsorted(begins[source], at, "right")) - 1
+        fresh = len(found)
+        stops = lattice.to[ways[fresh][begins[fresh][word] : begins[fresh][word + 1]]]
         start = int(np.searchsorted(lattice.edges, taken[0], "right")) - 1
         options = np.setdiff1d(np.arange(lattice.edges[start], lattice.edges[start + 1]), taken)
         chance = np.exp(lattice.log_chance[options])
         edge = int(rng.choice(options, p=chance / chance.sum()))
         branch, place = [edge], int(lattice.to[edge])
-        end = start + int(lattice.left[start])
-        while place < end:
+        while stops[joined := int(np.searchsorted(stops, place))] != place:
             low, high = lattice.edges[place], lattice.edges[place + 1]
             chance = np.exp(lattice.log_chance[low:high])
             branch.append(int(rng.choice(np.arange(low, high), p=chance / chance.sum())))
             place = int(lattice.to[branch[-1]])
-        word = int(np.searchsorted(begins[source], at, "right")) - 1
-        fresh = len(found)
-        later = begins[fresh][word + 1]
+        later = begins[fresh][word] + joined + 1
         head = len(branch) + at
         tail = begins[fresh][word + 1 :] - later + head
         begins[fresh] = np.concatenate([begins[source][: word + 1], tail])
@@ -202,16 +201,13 @@ def _log_inclusion(above: float) -> float:
 
 
 def _words(block: T.TextBlock) -> T.Words:
-    """Words with the blanks before them, long ones in parts; together they cover every byte."""
+    """Words with the blanks before them; together they cover every byte."""
     data = block.data[: int(block.bounds[-1])]
     opens = data == 32
     opens[1:] &= data[:-1] != 32
     opens[block.bounds[:-1][np.diff(block.bounds) > 0]] = True
     starts = np.flatnonzero(opens)
-    parts = -(-np.diff(np.append(starts, len(data))) // LONGEST)
-    place = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
-    starts = np.repeat(starts, parts) + LONGEST * place
-    return T.Words(starts, np.append(starts[1:], len(data)), np.searchsorted(starts, block.bounds))
+    return T.Words(starts, np.append(starts, len(data))[1:], np.searchsorted(starts, block.bounds))
 
 
 def _sample(pieces: Pieces, texts: pa.Array, seeds: np.ndarray, k: int) -> dict[str, pa.Array]:

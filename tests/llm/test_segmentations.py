@@ -42,3 +42,10 @@ def test_draws_follow_the_weights_without_replacement():
     likely = first.most_common(1)[0][0]
     weights = [np.exp(-q) for row, qs in zip(ways, got["log_inclusion"].to_pylist()) for w, q in zip(row, qs) if w == likely]
     assert abs(sum(weights) / n - 1) < 0.05
+
+
+def test_pieces_stand_anywhere_in_long_runs():
+    pieces, text = _pieces(PATH), "international" * 50
+    got = _sample(pieces, pa.array([text] * 30), np.arange(30, dtype=np.uint64), 2)
+    borders = [set(np.cumsum([len(pieces.raw[i]) for i in way]).tolist()) for row in got["pieces"].to_pylist() for way in row]
+    assert not any(all(place in ends for ends in borders) for place in (256, 512))
