@@ -20,6 +20,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from clickflow.llm import textblocks as T
 from clickflow.llm.maptexts import map_texts
@@ -247,20 +248,32 @@ def _sample(pieces: Pieces, texts: pa.Array, seeds: np.ndarray, k: int) -> dict[
     }
 
 
-def decode(docs: DataFrame, model_path: str, pieces_col: str, decoded_col: str = "decoded") -> DataFrame:
-    """Adds the text that an array of piece numbers stands for; null stays null."""
+def _decoded(raw: pa.Array, ways: pa.Array) -> pa.Array:
+    """The text of each array of piece numbers, or the texts of each array of such arrays."""
+    sizes = pc.fill_null(pc.list_value_length(ways), 0).to_numpy(zero_copy_only=False)
+    flat, offsets = ways.flatten(), pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32())
+    if pa.types.is_list(ways.type.value_type):
+        texts = pa.ListArray.from_arrays(offsets, _decoded(raw, flat))
+    else:
+        joined = pc.binary_join(pa.ListArray.from_arrays(offsets, raw.take(flat)), b"")
+        # The first byte is the blank that opens every text.
+        texts = pc.binary_replace_slice(joined, 0, 1, b"").cast(pa.string())
+    return pc.if_else(ways.is_valid(), texts, pa.scalar(None, texts.type))
 
-    def start():
-        raw = _pieces(model_path).raw
 
-        def work(rows: pa.RecordBatch) -> dict[str, pa.Array]:
-            texts = [None if x is None else b"".join([raw[i] for i in x])[1:].decode() for x in rows.column(pieces_col).to_pylist()]
-            return {decoded_col: pa.array(texts, pa.string())}
+def decode(docs: DataFrame, model_path: str, pieces_col: str, decoded_col: str = "decoded") -> DataFrame:
+    """Adds the text that an array of piece numbers stands for; null stays null.
 
-        return work
+    A column with several such arrays in each row gives an array of their texts.
+    """
+
+    def start():
+        raw = pa.array(_pieces(model_path).raw, pa.binary())
+        return lambda rows: {decoded_col: _decoded(raw, rows.column(pieces_col))}
 
+    several = isinstance(docs.schema[pieces_col].dataType.elementType, ArrayType)
     keyed = docs.withColumn(decoded_col, F.lit(""))
-    return map_texts(keyed, decoded_col, start, f"`{decoded_col}` string")
+    return map_texts(keyed, decoded_col, start, f"`{decoded_col}` {'array<string>' if several else 'string'}")
 
 
 def sample_segmentations(

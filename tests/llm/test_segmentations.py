@@ -8,7 +8,9 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+from clickflow.llm.queries import sampled_pieces
 from clickflow.llm.segmentations import _pieces, _sample, decode, sample_segmentations
 
 PATH = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "piece_bpe_32k.model")
@@ -49,3 +51,17 @@ def test_pieces_stand_anywhere_in_long_runs():
     got = _sample(pieces, pa.array([text] * 30), np.arange(30, dtype=np.uint64), 2)
     borders = [set(np.cumsum([len(pieces.raw[i]) for i in way]).tolist()) for row in got["pieces"].to_pylist() for way in row]
     assert not any(all(place in ends for ends in borders) for place in (256, 512))
+
+
+def test_query_decodes_every_document(spark, tables_dir, monkeypatch):
+    monkeypatch.setenv("TOKENIZER_DIR", os.path.dirname(PATH))
+    got = sampled_pieces(spark, tables_dir)
+    assert got.columns == ["doc_id", "pieces", "log_probs", "log_inclusion", "exact"]
+    assert got.count() == got.filter("exact").count() > 0
+
+
+def test_several_ways_decode_at_once(spark):
+    rows = spark.createDataFrame([(1, "two words"), (2, None), (3, "é\n")], "doc_id int, text string")
+    got = sample_segmentations(rows, PATH).withColumn("pieces", F.expr("if(doc_id = 3, null, pieces)"))
+    got = {r.doc_id: r.decoded for r in decode(got, PATH, "pieces").collect()}
+    assert got == {1: ["two words"] * 2, 2: [""], 3: None}
