@@ -7,10 +7,13 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickflow.llm.alignment import align_tokens
 from clickflow.llm.benchmark_overlap import find_benchmark_passages
+from clickflow.llm.filter_audit import audit_filters
 from clickflow.llm.language import learn_pieces, page_languages
 from clickflow.llm.near_copies import near_copies
 from clickflow.llm.nearest import nearest
+from clickflow.llm.packing import pack_documents
 from clickflow.llm.quality import fit_quality, score_quality
 from clickflow.llm.repeated_bytes import remove_repeated_bytes
 from clickflow.llm.repeated_passages import remove_repeated_passages
@@ -102,3 +105,21 @@ def page_language_guesses(spark: SparkSession, tables_dir: str) -> DataFrame:
 def vector_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 nearest other vectors of every twentieth vector."""
     return nearest(read_table(spark, tables_dir, "embeddings"), "vec_id % 20 = 0")
+
+
+def token_alignments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How a byte-level and a SentencePiece tokenizer cut each document, and which tokens they link."""
+    folder = os.environ["TOKENIZER_DIR"]
+    paths = (os.path.join(folder, name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    return align_tokens(read_table(spark, tables_dir, "documents").select("doc_id", "text"), *paths)
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each of five document filters removes in every order, for each language."""
+    return audit_filters(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each document's tokens go in training sequences of 2048 tokens."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return pack_documents(read_table(spark, tables_dir, "documents"), path)
