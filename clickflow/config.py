@@ -110,6 +110,6 @@ class LoadSettings:
     time_formats: tuple[str, ...] = ()
     wrap_days: bool = False
     null_texts: tuple[str, ...] = ("",)
-    # Quoted fields spanning lines need multi-line parsing, which reads each file in one task;
-    # off by default so large files split across tasks.
+    # Leaves quoted line breaks to the CSV reader, which then reads each file in one task. Without it they are
+    # found and joined by the scan itself, and large files are split.
     multi_line: bool = False

@@ -26,6 +26,11 @@ def _time_value(text: Column, formats: tuple[str, ...]) -> Column:
     return F.coalesce(*candidates).cast("timestamp_ntz")
 
 
+def event_time_or_null(text: Column, formats: tuple[str, ...] = ()) -> Column:
+    """The time that :func:`parse_event_time` gives, or null where that would fail."""
+    return _time_value(F.trim(text), formats)
+
+
 def _checked(text: Column, value: Column) -> Column:
     wrong = F.raise_error(F.concat(F.lit("unparseable request time: "), text))
     return F.when(text.isNotNull() & value.isNull(), wrong).otherwise(value).cast("timestamp_ntz")
