@@ -113,3 +113,5 @@ class LoadSettings:
     # Leaves quoted line breaks to the CSV reader, which then reads each file in one task. Without it they are
     # found and joined by the scan itself, and large files are split.
     multi_line: bool = False
+    # Sets damaged lines aside in a table of their own and loads the others, instead of failing.
+    quarantine: bool = False

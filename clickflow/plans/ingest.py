@@ -17,10 +17,21 @@ from pyspark.sql import functions as F
 from clickflow.config import LoadSettings
 from clickflow.operators.hits import enrich_hits
 from clickflow.operators.sessions import session_groups, with_session_row_id
-from clickflow.sources.csv_scan import scan_access_csv
+from clickflow.schema import STORED_SESSION_SCHEMA
+from clickflow.sources.csv_scan import scan_access_csv, scan_with_faults, with_line_numbers
 from clickflow.sources.listing import discover_log_files, list_export_folder, pending_files
+from clickflow.warehouse.quarantine import write_quarantine
 from clickflow.warehouse.sessions_store import write_sessions
-from clickflow.warehouse.tables import Warehouse, read_ledger, record_loaded_files, refresh_partitions
+from clickflow.warehouse.tables import (
+    SESSION_TABLE,
+    Warehouse,
+    create_tables,
+    drop_tables,
+    read_ledger,
+    record_loaded_files,
+    refresh_partitions,
+    replace_by_nothing,
+)
 
 AUDIT_SCHEMA = "source_file string, hits_read bigint, hits_with_ip bigint, sessions_written bigint"
 
@@ -52,19 +63,27 @@ def load_files(
 ) -> LoadResult:
     """Loads the given files: sessions written per file partition, then ledger rows.
 
-    Every file read is recorded, including header-only files that yield no sessions.
+    Every file read is recorded, including header-only files that yield no sessions. With
+    ``settings.quarantine``, damaged lines go to the quarantine table and the sessions are those of the
+    others; both come from one stored scan, so each line is in exactly one place.
     """
     if not files:
         return LoadResult()
     headers = {f.path: f.header for f in files if f.header is not None}
-    hits = scan_access_csv(spark, [f.path for f in files], headers, settings)
+    paths, names = [f.path for f in files], [f.file_name for f in files]
+    if settings.quarantine:
+        lines = with_line_numbers(scan_with_faults(spark, paths, headers, settings))
+        write_quarantine(spark, warehouse, lines.where(F.col("fault").isNotNull()), names)
+        hits = lines.where(F.col("fault").isNull()).drop("line_no", "fault", "field", "found")
+    else:
+        hits = scan_access_csv(spark, paths, headers, settings)
     # All groups, the no-IP ones included: they give the lines-read audit and are dropped
     # before the write. They are numbered after every real session of their file, so the ids
     # of stored sessions are unaffected; the numbering's checkpoint serves audit and write.
     groups = session_groups(enrich_hits(hits, settings), "hit_order", settings.wrap_days)
     numbered = with_session_row_id(groups)
     per_file = {
-            r["source_file"]: r
+        r["source_file"]: r
         for r in numbered.groupBy("source_file")
         .agg(
             F.sum("num_pages_accessed").alias("hits_read"),
@@ -73,8 +92,9 @@ def load_files(
         )
         .collect()
     }
-    write_sessions(spark, warehouse, numbered.where(F.col("ip_address").isNotNull()), rebalance=False)
-    names = [f.file_name for f in files]
+    write_sessions(spark, warehouse, numbered.where(F.col("ip_address").isNotNull()))
+    without = [name for name in names if name not in per_file or not per_file[name]["sessions"]]
+    replace_by_nothing(spark, warehouse, SESSION_TABLE, STORED_SESSION_SCHEMA, without)
     refresh_partitions(spark, warehouse)
     record_loaded_files(spark, warehouse, names, loaded_at)
     audit = []
@@ -137,3 +157,24 @@ def ingest_next_file(
 ) -> LoadResult:
     """Loads the first pending file end to end; with nothing pending it changes nothing."""
     return ingest_backlog(spark, folder, warehouse, settings, 1, listing, loaded_at)
+
+
+def rebuild_warehouse(
+    spark: SparkSession,
+    folder: str,
+    warehouse: Warehouse,
+    settings: LoadSettings = LoadSettings(),
+    listing: DataFrame | None = None,
+    loaded_at=None,
+) -> LoadResult:
+    """Starts over, as after changed page rules: drops all tables, creates them anew and loads every file.
+
+    Nothing of the old tables is left, sessions of files that have gone included. A run that stopped half-way
+    is repaired by another one. Only a warehouse from ``managed_warehouse`` can be rebuilt, as the data of
+    external tables would stay.
+    """
+    if not warehouse.managed:
+        raise ValueError(f"the data at {warehouse.root} doesn't belong to the catalog; use a managed warehouse")
+    drop_tables(spark, warehouse)
+    create_tables(spark, warehouse)
+    return ingest_backlog(spark, folder, warehouse, settings, listing=listing, loaded_at=loaded_at)

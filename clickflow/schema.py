@@ -121,6 +121,17 @@ LEDGER_SCHEMA = T.StructType(
     ]
 )
 
+# Lines that a load set aside: what is wrong, the CSV name of the unreadable field, and its text.
+QUARANTINE_SCHEMA = T.StructType(
+    [
+        T.StructField("source_file", T.StringType(), False),
+        T.StructField("line_no", T.LongType(), False),
+        T.StructField("fault", T.StringType(), False),
+        T.StructField("field", T.StringType()),
+        T.StructField("found", T.StringType()),
+    ]
+)
+
 STEP_SCHEMA = T.StructType(
     [
         T.StructField("step_number", T.IntegerType(), False),

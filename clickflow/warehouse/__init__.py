@@ -5,6 +5,7 @@ from clickflow.warehouse.tables import (
     append_ledger_rows,
     create_tables,
     drop_tables,
+    managed_warehouse,
     read_ledger,
     read_steps,
     record_loaded_files,
@@ -16,6 +17,7 @@ __all__ = [
     "append_ledger_rows",
     "create_tables",
     "drop_tables",
+    "managed_warehouse",
     "read_ledger",
     "read_steps",
     "record_loaded_files",
