@@ -92,6 +92,12 @@ FUNNEL_CHANNELS: tuple[str, ...] = ("CUI", "Mobile")
 # Inactivity gap that splits cookieless traffic into visits, in minutes.
 INACTIVITY_GAP_MINUTES = 30
 
+# Text in the user agent of the site's own uptime monitor; compared case-sensitively.
+MONITOR_AGENT = "uptime monitor"
+
+# How long after an abandoned session a booking from the same address counts as its recovery, in days.
+RECOVERY_DAYS = 7
+
 # Placeholder texts some exports write for missing values; pass them as
 # ``LoadSettings(null_texts=...)`` to read them as null. "NA" is a country/continent code, never
 # a null. By default only empty fields are null.

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickflow import functions as cf
-from clickflow.config import LOG_FILE_PATTERN
+from clickflow.config import LOG_FILE_PATTERN, MONITOR_AGENT
+from clickflow.operators.hits import is_monitor
 
 # Columns that differ between copies of a re-delivered line by construction.
 POSITION_COLUMNS = ("source_file", "hit_seq")
@@ -17,17 +18,25 @@ EXACT_TIMES = {
 }
 
 
+def line_digest(hits: DataFrame, *without: str) -> Column:
+    """SHA-256 of a line's content: all columns but its file and position and those named.
+
+    It is taken over JSON, which leaves out nulls and quotes text, so null, empty text and column
+    borders stay distinct.
+    """
+    content = F.struct(*[F.col(c) for c in hits.columns if c not in (*POSITION_COLUMNS, *without)])
+    return F.sha2(F.to_json(content, EXACT_TIMES), 256)
+
+
 def repeated_hit_ids(hits: DataFrame) -> DataFrame:
     """Export ids on two or more lines, with how many copies, in how many files, and whether
     all copies agree on every column except the file and position.
 
     One aggregation keyed by ``hit_id``: a line's content takes part as a SHA-256 digest, and all
-    copies agree if the smallest and largest digests are equal. The digest is taken over JSON,
-    which leaves out nulls and quotes text, so null, empty text and column borders stay distinct.
-    The file set per id is bounded by the number of files.
+    copies agree if the smallest and largest digests are equal. The file set per id is bounded by
+    the number of files.
     """
-    content = F.struct(*[F.col(c) for c in hits.columns if c not in (*POSITION_COLUMNS, "hit_id")])
-    lines = hits.select("hit_id", "source_file", F.sha2(F.to_json(content, EXACT_TIMES), 256).alias("_digest"))
+    lines = hits.select("hit_id", "source_file", line_digest(hits, "hit_id").alias("_digest"))
     return (
         lines.groupBy("hit_id")
         .agg(
@@ -67,3 +76,14 @@ def late_hit_report(hits: DataFrame, pattern: str = LOG_FILE_PATTERN) -> DataFra
         .withColumn("max_late_seconds", cf.whole_seconds(F.col("_earliest_late"), midnight))
         .drop("_earliest_late")
     )
+
+
+def hourly_load_profile(hits: DataFrame, monitor: str = MONITOR_AGENT) -> DataFrame:
+    """Lines and distinct addresses per file and server hour, with the uptime monitor's share of the lines."""
+    hour = F.date_trunc("hour", "ts").cast("timestamp_ntz").alias("server_hour")
+    counts = hits.groupBy("source_file", hour).agg(
+        F.count(F.lit(1)).alias("hits"),
+        F.count_distinct("ip_address").alias("addresses"),
+        F.count_if(is_monitor(monitor)).alias("monitor_hits"),
+    )
+    return counts.withColumn("monitor_share", F.col("monitor_hits") / F.col("hits"))

@@ -81,12 +81,15 @@ def stitched_sessions(sessions: DataFrame, prefix: str = FALLBACK_SESSION_PREFIX
     )
 
 
-def inactivity_sessions(
+def gap_visits(
     enriched: DataFrame,
     gap_minutes: float = INACTIVITY_GAP_MINUTES,
     prefix: str = FALLBACK_SESSION_PREFIX,
+    keys: tuple[str, ...] = ("source_file", "ip_address"),
 ) -> DataFrame:
-    """Splits each cookieless session (per file and address) into visits at silences > gap.
+    """Visits of cookieless traffic: within each group of ``keys``, a silence longer than the gap parts two.
+
+    Has the columns of :func:`inactivity_sessions` and ``channel``, that of the visit's first hit in file order.
 
     Hits are bucketed into gap-wide time slots and pre-aggregated per slot. Two hits in one slot
     are less than a gap apart, so only a slot's first hit can open a visit, and it does exactly
@@ -99,15 +102,17 @@ def inactivity_sessions(
         drop_missing_ip(enriched)
         .where(_is_fallback(prefix))
         .withColumn("_us", F.timestamp_diff("MICROSECOND", _epoch(), F.col("ts")))
-        .groupBy("source_file", "ip_address", F.expr(f"_us div {gap_us}").alias("_slot"))
+        .groupBy(*keys, F.expr(f"_us div {gap_us}").alias("_slot"))
         .agg(
             F.min("ts").alias("_first"),
             F.max("ts").alias("_last"),
             F.count(F.lit(1)).alias("_n"),
             F.max("accessed_step").alias("_step"),
+            F.min("hit_seq").alias("_seq"),
+            F.min_by("channel", "hit_seq").alias("_channel"),
         )
     )
-    by_slot = Window.partitionBy("source_file", "ip_address").orderBy("_slot")
+    by_slot = Window.partitionBy(*keys).orderBy("_slot")
     prev_last = F.lag("_last").over(by_slot)
     opens = prev_last.isNull() | (
         F.timestamp_diff("MICROSECOND", prev_last, F.col("_first")) > F.lit(gap_us)
@@ -116,9 +121,19 @@ def inactivity_sessions(
         "visit_no",
         F.sum("_opens").over(by_slot.rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast("bigint"),
     )
-    return numbered.groupBy("source_file", "ip_address", "visit_no").agg(
+    return numbered.groupBy(*keys, "visit_no").agg(
         F.min("_first").alias("visit_start"),
         F.max("_last").alias("visit_end"),
         F.sum("_n").cast("bigint").alias("hits"),
         F.max("_step").cast("int").alias("last_step"),
+        F.min_by("_channel", "_seq").alias("channel"),
     )
+
+
+def inactivity_sessions(
+    enriched: DataFrame,
+    gap_minutes: float = INACTIVITY_GAP_MINUTES,
+    prefix: str = FALLBACK_SESSION_PREFIX,
+) -> DataFrame:
+    """Splits each cookieless session (per file and address) into visits at silences > gap."""
+    return gap_visits(enriched, gap_minutes, prefix).drop("channel")

@@ -6,11 +6,11 @@ shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickflow import functions as cf
-from clickflow.config import FALLBACK_SESSION_PREFIX, LOG_FILE_PATTERN, LoadSettings
+from clickflow.config import FALLBACK_SESSION_PREFIX, LOG_FILE_PATTERN, MONITOR_AGENT, LoadSettings
 
 HIT_KEY = ("source_file", "hit_seq")
 
@@ -93,8 +93,8 @@ def enrich_hits(hits: DataFrame, settings: LoadSettings = LoadSettings()) -> Dat
     """Every loadable hit with ``file_date``, ``session_id``, ``page``, ``accessed_step`` and
     ``channel``; hits of files that are not loadable are dropped.
 
-    Keeps all of the hit's own columns; nothing is trimmed or case-folded. File-level values
-    come from the per-file table (one broadcast join), row-level ones from one projection.
+    Keeps all of the hit's own columns; nothing is trimmed or case-folded. Everything comes from one
+    projection over the scan.
     """
     out = with_session_token(with_file_attributes(hits, settings.file_pattern), settings)
     out = out.withColumn(
@@ -106,3 +106,8 @@ def enrich_hits(hits: DataFrame, settings: LoadSettings = LoadSettings()) -> Dat
 def drop_missing_ip(hits: DataFrame) -> DataFrame:
     """Hits that carry a client address, the input to sessions; the address is kept as text."""
     return hits.where(F.col("ip_address").isNotNull())
+
+
+def is_monitor(marker: str = MONITOR_AGENT) -> Column:
+    """True for requests of the uptime monitor, by their user agent; false if that is null."""
+    return F.coalesce(F.contains(F.col("user_agent"), F.lit(marker)), F.lit(False))

@@ -346,3 +346,91 @@ SELECT page, accessed_step, CAST(count(*) AS BIGINT) AS hits,
   CAST(count(*) FILTER (WHERE response_code >= 500) AS DOUBLE) / count(*) AS server_error_share
 FROM enriched GROUP BY page, accessed_step
 """
+
+PAGE_MOVES_SQL = "WITH " + ENRICHED_HITS + r""",
+viewed AS (
+  SELECT ip_address, session_id, page, row_number() OVER w AS n, lag(page) OVER w AS previous
+  FROM enriched
+  WHERE ip_address IS NOT NULL AND NOT starts_with(session_id, 'Unknown_') AND page != 'na'
+  WINDOW w AS (PARTITION BY ip_address, session_id ORDER BY ts, source_file, hit_seq)
+),
+moves AS (
+  SELECT coalesce(previous, '(start)') AS from_page, page AS to_page FROM viewed WHERE previous IS DISTINCT FROM page
+  UNION ALL
+  SELECT arg_max(page, n), '(exit)' FROM viewed GROUP BY ip_address, session_id
+)
+SELECT from_page, to_page, CAST(count(*) AS BIGINT) AS moves, count(*) / sum(count(*)) OVER (PARTITION BY from_page) AS share
+FROM moves GROUP BY from_page, to_page
+"""
+
+RECOVERED_SESSIONS_SQL = "WITH stitched AS (" + STITCHED_SESSIONS_SQL + r"""),
+followed AS (
+  SELECT a.ip_address, a.session_id, a.channel, a.last_step, min(b.session_start_time) - a.session_end_time AS wait,
+    coalesce(bool_or(b.channel != a.channel), false) AS elsewhere
+  FROM stitched a LEFT JOIN stitched b ON b.last_step = 6 AND b.ip_address = a.ip_address
+    AND b.session_start_time > a.session_end_time AND b.session_start_time <= a.session_end_time + INTERVAL 7 DAY
+  WHERE a.last_step BETWEEN 1 AND 5
+  GROUP BY a.ip_address, a.session_id, a.channel, a.last_step, a.session_end_time
+)
+SELECT channel, last_step, CAST(count(*) AS BIGINT) AS abandoned, CAST(count(wait) AS BIGINT) AS recovered,
+  CAST(count(*) FILTER (WHERE elsewhere) AS BIGINT) AS recovered_elsewhere, avg(epoch_us(wait)) / 3600000000 AS avg_hours
+FROM followed GROUP BY channel, last_step
+"""
+
+RESTATED_TRAFFIC_SQL = "WITH " + SESSIONS + r""",
+content AS (
+  SELECT * EXCLUDE (file_date, date_label, session_token, session_id, page, accessed_step, channel),
+    session_id AS sid, accessed_step AS step, channel AS ch
+  FROM enriched WHERE ip_address IS NOT NULL AND NOT coalesce(contains(user_agent, 'uptime monitor'), false)
+),
+once AS (
+  SELECT * EXCLUDE (source_file, hit_seq, sid, step, ch),
+    min({'source_file': source_file, 'hit_seq': hit_seq, 'sid': sid, 'step': step, 'ch': ch}) AS line
+  FROM content GROUP BY ALL
+),
+restated AS (
+  SELECT min(line).ch AS channel, max(ts) AS last_time, max(line.step) AS last_step FROM once GROUP BY ip_address, line.sid
+),
+sides AS (
+  SELECT CAST(session_end_time + INTERVAL 13 HOUR AS DATE) AS day, channel, 1 AS a, CAST(last_step = 6 AS INT) AS b, 0 AS c, 0 AS d FROM sessions
+  UNION ALL
+  SELECT CAST(last_time + INTERVAL 13 HOUR AS DATE), channel, 0, 0, 1, CAST(last_step = 6 AS INT) FROM restated
+)
+SELECT day, channel, CAST(sum(a) AS BIGINT) AS reported_sessions, CAST(sum(b) AS BIGINT) AS reported_bookings,
+  CAST(sum(c) AS BIGINT) AS restated_sessions, CAST(sum(d) AS BIGINT) AS restated_bookings
+FROM sides GROUP BY day, channel
+"""
+
+GAP_VISIT_FUNNEL_SQL = "WITH " + ENRICHED_HITS + r""",
+traffics AS (
+  SELECT 'all' AS traffic, * FROM enriched
+  UNION ALL
+  SELECT 'no_monitor', * FROM enriched WHERE NOT coalesce(contains(user_agent, 'uptime monitor'), false)
+),
+opened AS (
+  SELECT *, CASE WHEN lag(ts) OVER w IS NULL OR ts - lag(ts) OVER w > INTERVAL 30 MINUTE THEN 1 ELSE 0 END AS opens
+  FROM traffics WHERE ip_address IS NOT NULL AND starts_with(session_id, 'Unknown_')
+  WINDOW w AS (PARTITION BY traffic, source_file, ip_address ORDER BY ts, hit_seq)
+),
+numbered AS (
+  SELECT *, sum(opens) OVER (PARTITION BY traffic, source_file, ip_address ORDER BY ts, hit_seq ROWS UNBOUNDED PRECEDING) AS visit
+  FROM opened
+),
+visits AS (
+  SELECT traffic, arg_min(channel, hit_seq) AS channel, max(accessed_step) AS last_step
+  FROM numbered GROUP BY traffic, source_file, ip_address, visit
+)
+SELECT t.traffic, c.channel, CAST(step_number AS INTEGER) AS step_number, step_name, CAST(count(v.last_step) AS BIGINT) AS visits,
+  CAST(count(*) FILTER (WHERE v.last_step >= step_number) AS BIGINT) AS reached
+FROM booking_steps CROSS JOIN (VALUES ('all'), ('no_monitor')) AS t(traffic) CROSS JOIN (VALUES ('CUI'), ('Mobile')) AS c(channel)
+LEFT JOIN visits v ON v.traffic = t.traffic AND v.channel = c.channel
+GROUP BY ALL
+"""
+
+HOURLY_LOAD_SQL = "WITH " + LOADABLE_HITS + r"""
+SELECT source_file, date_trunc('hour', ts) AS server_hour, CAST(count(*) AS BIGINT) AS hits,
+  CAST(count(DISTINCT ip_address) AS BIGINT) AS addresses,
+  CAST(count(*) FILTER (WHERE contains(user_agent, 'uptime monitor')) AS BIGINT) AS monitor_hits,
+  count(*) FILTER (WHERE contains(user_agent, 'uptime monitor')) / count(*) AS monitor_share
+FROM loadable GROUP BY 1, 2
+"""

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clickflow.config import LoadSettings
-from clickflow.operators import audit, crossfile, funnel, hits, pages, reports, sessions
+from clickflow.operators import audit, crossfile, funnel, hits, journeys, pages, reports, restatement, sessions
 from clickflow.sources import listing, tables
 
 
@@ -277,3 +277,31 @@ def entry_page_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
 def step_response_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hits, mean and worst server time and 5xx share per booking page."""
     return pages.step_response_times(enriched(spark, tables_dir))
+
+
+# Beyond the stored sessions: journeys, restated traffic and load profiles.
+
+
+def page_flow(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Moves between booking pages, from entry to exit, and their share of all moves from a page."""
+    return journeys.page_flow(enriched(spark, tables_dir))
+
+
+def abandonment_recovery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Abandoned booking sessions that a booking from the same address follows within a week."""
+    return journeys.abandonment_recovery(stitched_sessions(spark, tables_dir))
+
+
+def restated_daily_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sessions and bookings per day and channel as reported, and without repeated lines, probes and split sessions."""
+    return restatement.restated_daily_traffic(loadable(spark, tables_dir))
+
+
+def session_gap_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Funnel of cookieless visits, with and without the uptime monitor."""
+    return restatement.session_gap_funnel(enriched(spark, tables_dir), tables.booking_steps(spark, tables_dir))
+
+
+def hourly_load_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines, addresses and the monitor's share per file and server hour."""
+    return audit.hourly_load_profile(loadable(spark, tables_dir))

@@ -51,6 +51,11 @@ CASES = {
     "daily_funnel": (Q.daily_funnel, R.DAILY_FUNNELS_SQL),
     "entry_page_conversion": (Q.entry_page_conversion, R.ENTRY_PAGE_CONVERSION_SQL),
     "step_response_times": (Q.step_response_times, R.PAGE_RESPONSE_TIMES_SQL),
+    "page_flow": (Q.page_flow, R.PAGE_MOVES_SQL),
+    "abandonment_recovery": (Q.abandonment_recovery, R.RECOVERED_SESSIONS_SQL),
+    "restated_daily_traffic": (Q.restated_daily_traffic, R.RESTATED_TRAFFIC_SQL),
+    "session_gap_funnel": (Q.session_gap_funnel, R.GAP_VISIT_FUNNEL_SQL),
+    "hourly_load_profile": (Q.hourly_load_profile, R.HOURLY_LOAD_SQL),
 }
 
 
