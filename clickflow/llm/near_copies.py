@@ -4,13 +4,14 @@ Signatures are circulant MinHash: one permutation scatters the shingles over a c
 one, read at all its circular shifts, gives every coordinate. Documents that agree in a whole band
 of coordinates are compared on their full sets.
 
-Within a band's group no document is compared with all others. Some members become hubs, every
-member of another component is compared with the hubs, and hubs that are done leave the group. This
-repeats until each group is one component or used up, so each pair of a group is compared, known to
-be connected, or ruled out. The first hub is the member that shares most bands with others, which is
-close to the original of edited copies. What is left then is mostly too far from the rest to be
-linked: shingles that at most two documents have bound the overlap with all others, and pairs that
-cannot reach the limit are not formed.
+Documents that bands lead to, directly or over others, are one group. Within it no document is compared
+with all others. Some members become hubs, every member of another component is compared with the hubs,
+and hubs that are done leave the group. This repeats until each group is one component or used up, so
+each pair of a group is compared, known to be connected, or ruled out. The first hub is the member that
+shares most bands with others, which is close to the original of edited copies. What is left then is
+mostly too far from the rest to be linked: shingles that few documents have bound the overlap
+with all others, and members that cannot reach the limit leave the group. From one round to the next
+only each document's component is kept, not the links that led to it.
 """
 
 from __future__ import annotations
@@ -30,6 +31,8 @@ from clickflow.llm.stored import stored
 # Documents as similar as 0.8 agree in no band with a probability of 5 in a million.
 BANDS, BAND_ROWS = 40, 6
 _CIRCLE = 1 << 20
+# Texts that a rare shingle has at most.
+RARE = 8
 
 
 def shingles(column: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -124,21 +127,29 @@ def _linked(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> Dat
     return compared.filter("linked").select("a", "b")
 
 
-def _hubs(members: DataFrame, count: int) -> DataFrame:
-    """(band, hubs) for each group that isn't one component yet: its most central member and ``count`` others.
+def _open_groups(members: DataFrame, percent: int) -> DataFrame:
+    """Members of groups that aren't one component yet, without those too far from all others to be linked.
 
-    Groups of up to ``count`` members make all of them hubs and are done after that.
+    With nobody in the group smaller than ``least``, a member needs enough shingles in common even with that one.
     """
     groups = members.groupBy("band").agg(
-        F.max(F.struct("weight", "id"))["id"].alias("center"),
         F.min("root").alias("low"),
         F.max("root").alias("high"),
         F.count("*").alias("n"),
+        F.when(F.count("size") == F.count("*"), F.min("size")).alias("least"),
     )
-    # The same documents are drawn in all groups that they share, so most pairs come up only once.
+    able = F.coalesce((100 + percent) * F.col("common") >= percent * (F.col("size") + F.col("least")), F.lit(True))
+    return members.join(groups.filter("low != high"), "band").filter(able).drop("low", "high", "least")
+
+
+def _hubs(members: DataFrame, count: int) -> DataFrame:
+    """(band, hubs) for each group: its most central member and about ``count`` others.
+
+    Groups of up to ``count`` members make all of them hubs and are done after that.
+    """
+    center = members.groupBy("band").agg(F.max(F.struct("weight", "id"))["id"].alias("center"))
     place = F.pmod(F.xxhash64("id", F.lit(count)), F.lit(1 << 20)) / (1 << 20)
-    drawn = (F.col("id") == F.col("center")) | (place * F.col("n") < count)
-    chosen = members.join(groups.filter("low != high"), "band").filter(drawn)
+    chosen = members.join(center, "band").filter((F.col("id") == F.col("center")) | (place * F.col("n") < count))
     return chosen.groupBy("band").agg(F.collect_list(F.struct("id", "root", "size", "common")).alias("hubs"))
 
 
@@ -149,11 +160,11 @@ def _may_link(one: Column, two: Column, shared: Column, percent: int) -> Column:
 
 
 def _overlaps(texts: DataFrame, width: int) -> tuple[DataFrame, DataFrame]:
-    """What shingles that at most two texts have tell about all overlaps.
+    """What shingles that at most ``RARE`` texts have tell about all overlaps.
 
-    Returns (id, size, common), where ``common`` counts the shingles that three or more texts have, and
-    (a, b, shared) for texts that share shingles with each other only. Ids with several texts have
-    no row in the first table.
+    Returns (id, size, common), where ``common`` counts the shingles that more texts have, and
+    (a, b, shared) for texts that share rare shingles. Ids with several texts have no row in the
+    first table.
     """
 
     def start():
@@ -165,13 +176,16 @@ def _overlaps(texts: DataFrame, width: int) -> tuple[DataFrame, DataFrame]:
         return work
 
     spread = stored(map_texts(texts, "text", start, "shingles array<long>").drop("text"))
-    counted = spread.select("id", F.explode("shingles").alias("shingle")).groupBy("shingle")
-    rare = counted.agg(F.count("*").alias("n"), F.min("id").alias("a"), F.max("id").alias("b")).filter("n <= 2")
-    pairs = stored(rare.groupBy("a", "b").agg(F.count("*").alias("shared")))
-    both = pairs.select("shared", F.explode(F.array_distinct(F.array("a", "b"))).alias("id"))
+    held = spread.select("id", F.explode("shingles").alias("shingle"))
+    few = held.groupBy("shingle").agg(F.count("*").alias("n")).filter(F.col("n") <= RARE)
+    rare = stored(held.join(few, "shingle"))
     sizes = spread.groupBy("id").agg(F.count("*").alias("texts"), F.first(F.size("shingles")).alias("size"))
-    known = sizes.filter("texts = 1").join(both.groupBy("id").agg(F.sum("shared").alias("rare")), "id", "left")
+    known = sizes.filter("texts = 1").join(rare.groupBy("id").agg(F.count("*").alias("rare")), "id", "left")
     known = known.select("id", "size", (F.col("size") - F.coalesce("rare", F.lit(0))).alias("common"))
+    together = rare.filter("n > 1").groupBy("shingle").agg(F.array_sort(F.collect_list("id")).alias("ids"))
+    later = "transform(ids, (a, i) -> transform(slice(ids, i + 2, size(ids)), b -> struct(a, b)))"
+    pairs = together.select(F.expr(f"inline(flatten({later}))").alias("a", "b"))
+    pairs = stored(pairs.groupBy("a", "b").agg(F.count("*").alias("shared")))
     return stored(known), pairs.filter("a != b")
 
 
@@ -190,43 +204,50 @@ def near_copies(
     described = stored(_describe(texts, width))
     filled = described.filter("size > 0 and id is not null")
     # Documents with the same set are one component from the start; the smallest id stands for them.
-    sets = filled.groupBy("one", "two").agg(F.min("id").alias("id"), F.first("bands").alias("bands"))
-    members = sets.select(F.explode("bands").alias("band"), "id")
-    shared = members.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1")
-    members = stored(members.join(shared, "band"))
-    weights = members.groupBy("id").agg(F.sum("n").alias("weight"))
-    unknown = F.lit(None).cast("long")
-    members = members.join(weights, "id").select("band", "id", "weight", F.col("id").alias("root"))
-    members = stored(members.withColumns({"size": unknown, "common": unknown}))
-    texts = texts.join(members.select("id").distinct(), "id", "left_semi")
+    sets = filled.groupBy("one", "two").agg(F.min("id").alias("id"), F.first("size").alias("size"), F.first("bands").alias("bands"))
+    bands = sets.select(F.explode("bands").alias("band"), "id")
+    shared = bands.groupBy("band").agg(F.count("*").alias("n"), F.min("id").alias("least")).filter("n > 1")
+    bands = stored(bands.join(shared, "band").select("id", "n", "least"))
+    # All that bands lead to is one group, so a document is in one group only.
+    weights = bands.groupBy("id").agg(F.sum("n").alias("weight"))
+    groups = connected_components(bands.select(F.col("id").alias("a"), F.col("least").alias("b")).distinct()).toDF("id", "band")
+    sizes = sets.groupBy("id").agg(F.max("size").alias("size"), F.count("*").alias("texts"))
+    sizes = sizes.select("id", F.when(F.col("texts") == 1, F.col("size")).cast("long").alias("size"))
+    members = groups.join(weights, "id").join(sizes, "id").withColumns({"common": F.col("size"), "root": F.col("id")})
+    members = stored(members)
+    texts = texts.join(members.select("id"), "id", "left_semi")
     texts = stored(texts.groupBy("id", F.xxhash64("text")).agg(F.first("text").alias("text")).select("id", "text"))
 
-    links = compared = docs.sparkSession.createDataFrame([], "a long, b long")
+    # What is known of components is one row for each document: (id, root).
+    roots = docs.sparkSession.createDataFrame([], "id long, root long")
+
+    def join_linked(pairs: DataFrame) -> DataFrame:
+        known = roots.filter("id != root").toDF("a", "b")
+        return connected_components(known.union(_linked(stored(pairs), texts, width, percent))).toDF("id", "root")
+
+    def with_roots(members: DataFrame) -> DataFrame:
+        return members.drop("root").join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
+
     hubs = 0
     while True:
-        members = stored(members.join(_hubs(members, hubs), "band"))
+        members = stored(_open_groups(members, percent))
         if members.isEmpty():
             break
+        if hubs == 8:
+            known, close = _overlaps(texts.join(members.select("id"), "id", "left_semi"), width)
+            members = members.drop("size", "common").join(known, "id", "left")
+            one, two = (members.select(F.col("id").alias(x), F.struct("size", "common", "root").alias(f"of_{x}")) for x in "ab")
+            close = close.join(one, "a").join(two, "b").filter("of_a.root != of_b.root")
+            close = close.filter(_may_link(F.col("of_a"), F.col("of_b"), F.col("shared"), percent)).select("a", "b")
+            roots = join_linked(close)
+            members = stored(_open_groups(with_roots(members.drop("n")), percent))
+        members = stored(members.join(_hubs(members, hubs), "band"))
         able = F.filter("hubs", lambda h: (h["root"] != F.col("root")) & _may_link(F.struct("size", "common"), h, F.lit(0), percent))
         pairs = members.select("id", F.explode(able).alias("hub"))
-        pairs = pairs.select(F.least("id", "hub.id").alias("a"), F.greatest("id", "hub.id").alias("b")).distinct()
-        pairs = stored(pairs.join(compared, ["a", "b"], "left_anti"))
-        links = stored(links.union(_linked(pairs, texts, width, percent)))
-        compared = compared.union(pairs)
-        rest = members.filter(~F.array_contains("hubs.id", F.col("id"))).drop("hubs", "root")
-        if not hubs:
-            rest = stored(rest)
-            known, close = _overlaps(texts.join(rest.select("id").distinct(), "id", "left_semi"), width)
-            rest = rest.drop("size", "common").join(known, "id", "left")
-            one, two = (known.select(F.col("id").alias(x), F.struct("size", "common").alias(f"of_{x}")) for x in "ab")
-            close = close.join(one, "a", "left").join(two, "b", "left")
-            close = close.filter(_may_link(F.col("of_a"), F.col("of_b"), F.col("shared"), percent)).select("a", "b")
-            close = stored(close.join(compared, ["a", "b"], "left_anti"))
-            links = stored(links.union(_linked(close, texts, width, percent)))
-            compared = compared.union(close)
-        roots = connected_components(links).toDF("id", "root")
-        members = rest.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
-        hubs = max(8, 4 * hubs)
+        roots = join_linked(pairs.select(F.least("id", "hub.id").alias("a"), F.greatest("id", "hub.id").alias("b")).distinct())
+        members = with_roots(members.filter(~F.array_contains("hubs.id", F.col("id"))).drop("hubs", "n"))
+        hubs = max(8, 16 * hubs)
+    links = roots.filter("id != root").toDF("a", "b")
     equal = filled.join(sets.select("one", "two", F.col("id").alias("b")), ["one", "two"])
     links = links.union(equal.filter("id != b").select("id", "b"))
     roots = connected_components(links).toDF("id", "component_id")
