@@ -156,7 +156,8 @@ def _hashed(block: T.TextBlock, phrases: np.ndarray, width: int) -> tuple[np.nda
             hashes, starts = _Hashes(part.data), phrases["start"][a:b].astype(np.int64) - begin
             anchors[a:b] = hashes.of(starts + phrases["anchor"][a:b], _gram(width))
             continued[a:b] = hashes.of(starts, phrases["windows"][a:b].astype(np.int64) + width - 1)
-    return anchors, T.mix(continued ^ anchors)
+    # Anchors are the smallest hashes around; mixed, they spread evenly over shards.
+    return T.mix(anchors), T.mix(continued ^ anchors)
 
 
 def _describe(rows: pa.Table, width: int, shards: int) -> pa.Table:
