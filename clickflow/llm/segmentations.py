@@ -26,7 +26,7 @@ from clickflow.llm import textblocks as T
 from clickflow.llm.maptexts import map_texts
 
 # Text whose lattices are held at once; they take about a hundred times as much memory.
-BATCH = 1 << 20
+BATCH = 1 << 18
 
 
 class Pieces:
