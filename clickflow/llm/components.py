@@ -14,7 +14,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Nodes take the smallest root among their neighbours, then the root of that root, until nothing
     changes. Each round is stored, so plans stay short and lost executors cost one round.
     """
-    both = stored(edges.select("a", "b").union(edges.select("b", "a")).distinct())
+    # What a node and its smaller neighbours have in common is the smallest of them. With edges to that one
+    # instead of to each other, many neighbours cost little.
+    down = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    lowest = down.groupBy("a").agg(F.min("b").alias("low"))
+    edges = lowest.toDF("a", "b").union(down.join(lowest, "a").filter("b != low").select("b", "low"))
+    both = stored(edges.union(edges.select("b", "a")).distinct())
     roots = stored(both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("root")).withColumnRenamed("a", "node"))
     while True:
         near = both.join(roots, both["b"] == roots["node"]).groupBy("a").agg(F.min("root").alias("near"))

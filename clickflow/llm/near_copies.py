@@ -2,15 +2,14 @@
 
 Signatures are circulant MinHash: one permutation scatters the shingles over a circle, and a second
 one, read at all its circular shifts, gives every coordinate. Documents that agree in a whole band
-of coordinates are compared on their full sets.
-
-Within a band's group no document is compared with all others. Some members become hubs, every
-member of another component is compared with the hubs, and hubs that are done leave the group. This
-repeats until each group is one component or used up, so each pair of a group is compared, known to
-be connected, or ruled out. The first hub is the member that shares most bands with others, which is
-close to the original of edited copies. What is left then is mostly too far from the rest to be
-linked: shingles that at most two documents have bound the overlap with all others, and pairs that
-cannot reach the limit are not formed.
+of coordinates are candidates, and candidates are compared on their full sets.
+
+Documents that bands lead to, directly or over others, are one group, so each belongs to one group only.
+A group goes to one task, which keeps lists of the documents that hold each shingle. It compares the
+most central document with all others and then, one by one, only those that aren't connected with it
+yet: what is left uncompared in the end is one component. Groups too large for one task are dealt into
+blocks. Each block first meets the group's most central document; after that, two blocks meet unless
+both hold nothing but documents connected with it.
 """
 
 from __future__ import annotations
@@ -19,7 +18,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickflow.llm import textblocks as T
@@ -30,6 +29,8 @@ from clickflow.llm.stored import stored
 # Documents as similar as 0.8 agree in no band with a probability of 5 in a million.
 BANDS, BAND_ROWS = 40, 6
 _CIRCLE = 1 << 20
+# Shingles in a block of a group; a task holds two blocks.
+BLOCK_SHINGLES = 1 << 18
 
 
 def shingles(column: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -106,55 +107,58 @@ def _describe(docs: DataFrame, width: int) -> DataFrame:
     return map_texts(docs, "text", start, "size long, one long, two long, bands array<long>").drop("text")
 
 
-def _linked(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full sets are similar enough."""
-    left = texts.select(F.col("id").alias("a"), F.col("text").alias("text"))
-    right = texts.select(F.col("id").alias("b"), F.col("text").alias("other"))
+def _connect(ids: np.ndarray, known: np.ndarray, sizes: np.ndarray, hashes: np.ndarray, percent: int) -> np.ndarray:
+    """The smallest id that links lead to, for each set; ``hashes`` holds the sets one after another.
 
-    def start():
-        def work(rows: pa.RecordBatch) -> dict[str, pa.Array]:
-            one, two = shingles(rows.column("text"), width), shingles(rows.column("other"), width)
-            union = distinct(np.concatenate([one[0], two[0]]), np.concatenate([one[1], two[1]]))
-            a, b, u = (np.bincount(x[1], minlength=rows.num_rows) for x in (one, two, union))
-            return {"linked": pa.array(100 * (a + b - u) >= percent * u)}
-
-        return work
-
-    compared = map_texts(pairs.join(left, "a").join(right, "b"), "text", start, "linked boolean")
-    return compared.filter("linked").select("a", "b")
-
-
-def _hubs(members: DataFrame, count: int) -> DataFrame:
-    """(band, hubs) for each group that isn't one component yet: its most central member and ``count`` others.
-
-    Groups of up to ``count`` members make all of them hubs and are done after that.
-    """
-    groups = members.groupBy("band").agg(
-        F.max(F.struct("weight", "id"))["id"].alias("center"),
-        F.min("root").alias("low"),
-        F.max("root").alias("high"),
-        F.count("*").alias("n"),
-    )
-    # The same documents are drawn in all groups that they share, so most pairs come up only once.
-    place = F.pmod(F.xxhash64("id", F.lit(count)), F.lit(1 << 20)) / (1 << 20)
-    drawn = (F.col("id") == F.col("center")) | (place * F.col("n") < count)
-    chosen = members.join(groups.filter("low != high"), "band").filter(drawn)
-    return chosen.groupBy("band").agg(F.collect_list(F.struct("id", "root", "size", "common")).alias("hubs"))
-
-
-def _may_link(one: Column, two: Column, shared: Column, percent: int) -> Column:
-    """Whether sets can be similar enough that share ``shared`` rare shingles; true if sizes are unknown."""
-    most = F.least(one["common"], two["common"]) + shared
-    return F.coalesce((100 + percent) * most >= percent * (one["size"] + two["size"]), F.lit(True))
-
-
-def _overlaps(texts: DataFrame, width: int) -> tuple[DataFrame, DataFrame]:
-    """What shingles that at most two texts have tell about all overlaps.
-
-    Returns (id, size, common), where ``common`` counts the shingles that three or more texts have, and
-    (a, b, shared) for texts that share shingles with each other only. Ids with several texts have
-    no row in the first table.
+    Sets with the same value in ``known`` are connected already.
     """
+    count = len(ids)
+    own = np.repeat(np.arange(count), sizes)
+    order = np.argsort(hashes, kind="stable")
+    new = np.flatnonzero(np.diff(hashes[order], prepend=~hashes[order[:1]]))
+    held = np.diff(new, append=len(order))
+    # Per shingle of each set: where the list of its holders starts, and how long it is.
+    starts, lengths = np.empty_like(order), np.empty_like(order)
+    starts[order], lengths[order] = np.repeat(new, held), np.repeat(held, held)
+    holders = own[order]
+    common = np.bincount(own[lengths > 1], minlength=count)
+    ends = np.cumsum(sizes)
+    root = np.unique(known, return_inverse=True)[1]
+    central = np.argsort(-np.bincount(own, weights=lengths, minlength=count), kind="stable")
+    for place, member in enumerate(central):
+        # Shingles that no other set has can't be shared, and the union is at least as large as the set.
+        if (place and root[member] == root[central[0]]) or 100 * common[member] < percent * sizes[member]:
+            continue
+        mine = slice(ends[member] - sizes[member], ends[member])
+        first, many = starts[mine], lengths[mine]
+        first, many = first[many > 1], many[many > 1]
+        spots = np.arange(many.sum()) + np.repeat(first - np.cumsum(many) + many, many)
+        shared = np.bincount(holders[spots], minlength=count)
+        linked = (shared > 0) & (100 * shared >= percent * (sizes[member] + sizes - shared))
+        linked[member] = True
+        joined = np.unique(root[linked])
+        if len(joined) > 1:
+            root[np.isin(root, joined)] = joined[0]
+    least = np.full(count, np.iinfo(np.int64).max)
+    np.minimum.at(least, root, ids)
+    return least[root]
+
+
+def _compare(messages: DataFrame, percent: int) -> DataFrame:
+    """(id, root) for the sets (id, known, shingles) of each message (band, one, two)."""
+
+    def work(rows: pa.Table) -> pa.Table:
+        sets = rows.column("shingles").combine_chunks()
+        ids, known = (rows.column(name).to_numpy() for name in ("id", "known"))
+        sizes, hashes = np.diff(sets.offsets.to_numpy()), sets.flatten().to_numpy()
+        return pa.table({"id": ids, "root": _connect(ids, known, sizes, hashes, percent)})
+
+    messages = messages.select("band", "one", "two", "id", "known", "shingles")
+    return messages.groupBy("band", "one", "two").applyInArrow(work, "id long, root long")
+
+
+def _shingled(texts: DataFrame, width: int) -> DataFrame:
+    """``texts`` with the hashes of each text's distinct shingles instead of the text."""
 
     def start():
         def work(rows: pa.RecordBatch) -> dict[str, pa.Array]:
@@ -164,19 +168,50 @@ def _overlaps(texts: DataFrame, width: int) -> tuple[DataFrame, DataFrame]:
 
         return work
 
-    spread = stored(map_texts(texts, "text", start, "shingles array<long>").drop("text"))
-    counted = spread.select("id", F.explode("shingles").alias("shingle")).groupBy("shingle")
-    rare = counted.agg(F.count("*").alias("n"), F.min("id").alias("a"), F.max("id").alias("b")).filter("n <= 2")
-    pairs = stored(rare.groupBy("a", "b").agg(F.count("*").alias("shared")))
-    both = pairs.select("shared", F.explode(F.array_distinct(F.array("a", "b"))).alias("id"))
-    sizes = spread.groupBy("id").agg(F.count("*").alias("texts"), F.first(F.size("shingles")).alias("size"))
-    known = sizes.filter("texts = 1").join(both.groupBy("id").agg(F.sum("shared").alias("rare")), "id", "left")
-    known = known.select("id", "size", (F.col("size") - F.coalesce("rare", F.lit(0))).alias("common"))
-    return stored(known), pairs.filter("a != b")
+    return map_texts(texts, "text", start, "shingles array<long>").drop("text")
+
+
+def _links(sets: DataFrame, percent: int, block_shingles: int) -> DataFrame:
+    """(a, b) for sets (id, band, weight, blocks, shingles): links that connect what belongs together."""
+    sets = sets.withColumn("known", F.col("id"))
+    links = _compare(sets.filter("blocks = 1").withColumns({"one": F.lit(0), "two": F.lit(0)}), percent)
+    large = sets.filter("blocks > 1")
+    if not large.isEmpty():
+        links = links.union(_links_of_large(large, percent, block_shingles))
+    return links.filter("id != root").toDF("a", "b")
+
+
+def _links_of_large(sets: DataFrame, percent: int, block_shingles: int) -> DataFrame:
+    """(id, root) for groups of several blocks."""
+    place = F.xxhash64("id", "shingles")
+    every_block = F.explode(F.sequence(F.lit(0).cast("long"), F.col("center.blocks") - 1))
+    centers = sets.groupBy("band").agg(F.max(F.struct("weight", "id", "shingles", "blocks")).alias("center"))
+    sent = centers.select("band", every_block.alias("one"), "center.id", "center.id", "center.shingles")
+    met = sets.select("band", F.pmod(place, "blocks").alias("one"), "id", "known", "shingles").union(sent)
+    found = stored(_compare(met.withColumn("two", F.col("one")), percent).distinct())
+
+    # Documents connected with the center get blocks of their own, which needn't meet each other.
+    roots = connected_components(found.toDF("a", "b")).toDF("id", "known")
+    middle = centers.select("band", F.col("center.id").alias("id")).join(roots, "id").select("band", F.col("known").alias("middle"))
+    sets = sets.drop("known").join(roots, "id").join(middle, "band").withColumn("apart", F.col("known") != F.col("middle"))
+    blocks = F.ceil(F.sum(F.when(F.col("apart"), F.size("shingles"))) / block_shingles).alias("far")
+    others = F.ceil(F.sum(F.when(~F.col("apart"), F.size("shingles"))) / block_shingles).alias("near")
+    sets = sets.join(sets.groupBy("band").agg(blocks, others).filter("far > 0"), "band")
+    # Blocks of documents apart have the first numbers. Each of them meets every block.
+    own = F.when(F.col("apart"), F.pmod(place, "far")).otherwise(F.col("far") + F.pmod(place, "near"))
+    last = F.when(F.col("apart"), F.col("far") + F.col("near")).otherwise(F.col("far")) - 1
+    sets = sets.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), last)))
+    sets = sets.withColumns({"one": F.least("own", "other"), "two": F.greatest("own", "other")})
+    return found.union(_compare(sets, percent))
 
 
 def near_copies(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5, percent: int = 80
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    width: int = 5,
+    percent: int = 80,
+    block_shingles: int = BLOCK_SHINGLES,
 ) -> DataFrame:
     """Groups documents by chains of links between similar texts.
 
@@ -190,49 +225,29 @@ def near_copies(
     described = stored(_describe(texts, width))
     filled = described.filter("size > 0 and id is not null")
     # Documents with the same set are one component from the start; the smallest id stands for them.
-    sets = filled.groupBy("one", "two").agg(F.min("id").alias("id"), F.first("bands").alias("bands"))
-    members = sets.select(F.explode("bands").alias("band"), "id")
-    shared = members.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1")
-    members = stored(members.join(shared, "band"))
-    weights = members.groupBy("id").agg(F.sum("n").alias("weight"))
-    unknown = F.lit(None).cast("long")
-    members = members.join(weights, "id").select("band", "id", "weight", F.col("id").alias("root"))
-    members = stored(members.withColumns({"size": unknown, "common": unknown}))
-    texts = texts.join(members.select("id").distinct(), "id", "left_semi")
-    texts = stored(texts.groupBy("id", F.xxhash64("text")).agg(F.first("text").alias("text")).select("id", "text"))
-
-    links = compared = docs.sparkSession.createDataFrame([], "a long, b long")
-    hubs = 0
-    while True:
-        members = stored(members.join(_hubs(members, hubs), "band"))
-        if members.isEmpty():
-            break
-        able = F.filter("hubs", lambda h: (h["root"] != F.col("root")) & _may_link(F.struct("size", "common"), h, F.lit(0), percent))
-        pairs = members.select("id", F.explode(able).alias("hub"))
-        pairs = pairs.select(F.least("id", "hub.id").alias("a"), F.greatest("id", "hub.id").alias("b")).distinct()
-        pairs = stored(pairs.join(compared, ["a", "b"], "left_anti"))
-        links = stored(links.union(_linked(pairs, texts, width, percent)))
-        compared = compared.union(pairs)
-        rest = members.filter(~F.array_contains("hubs.id", F.col("id"))).drop("hubs", "root")
-        if not hubs:
-            rest = stored(rest)
-            known, close = _overlaps(texts.join(rest.select("id").distinct(), "id", "left_semi"), width)
-            rest = rest.drop("size", "common").join(known, "id", "left")
-            one, two = (known.select(F.col("id").alias(x), F.struct("size", "common").alias(f"of_{x}")) for x in "ab")
-            close = close.join(one, "a", "left").join(two, "b", "left")
-            close = close.filter(_may_link(F.col("of_a"), F.col("of_b"), F.col("shared"), percent)).select("a", "b")
-            close = stored(close.join(compared, ["a", "b"], "left_anti"))
-            links = stored(links.union(_linked(close, texts, width, percent)))
-            compared = compared.union(close)
-        roots = connected_components(links).toDF("id", "root")
-        members = rest.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
-        hubs = max(8, 4 * hubs)
-    equal = filled.join(sets.select("one", "two", F.col("id").alias("b")), ["one", "two"])
-    links = links.union(equal.filter("id != b").select("id", "b"))
-    roots = connected_components(links).toDF("id", "component_id")
-    found = described.select("id", F.col("size").alias("n_shingles")).join(roots, "id", "left")
-    return found.select(
+    sets = filled.groupBy("one", "two").agg(F.min("id").alias("set"), F.first("size").alias("size"), F.first("bands").alias("bands"))
+    sets = stored(sets)
+    bands = sets.select(F.explode("bands").alias("band"), "set", "size")
+    shared = bands.groupBy("band").agg(F.count("*").alias("n"), F.min("set").alias("least")).filter("n > 1")
+    bands = stored(bands.join(shared, "band").select("set", "size", "n", "least"))
+    # All that bands lead to is one group.
+    groups = connected_components(bands.select(F.col("set").alias("a"), F.col("least").alias("b")).distinct()).toDF("set", "band")
+    members = bands.groupBy("set").agg(F.sum("n").alias("weight"), F.max("size").alias("size")).join(groups, "set")
+    blocks = members.groupBy("band").agg(F.ceil(F.sum("size") / block_shingles / 2).alias("blocks"))
+    members = stored(members.join(blocks, "band").select(F.col("set").alias("id"), "band", "weight", "blocks"))
+    # The same plan at every size: members grow with the corpus, so they aren't broadcast.
+    texts = texts.join(members.hint("merge"), "id").groupBy("id", "band", "weight", "blocks", F.xxhash64("text"))
+    texts = _shingled(texts.agg(F.first("text").alias("text")).select("id", "band", "weight", "blocks", "text"), width)
+    links = _links(stored(texts), percent, block_shingles)
+
+    # Ids with several texts connect the sets of all of them.
+    known = filled.join(sets.select("one", "two", "set"), ["one", "two"]).select("id", "set")
+    spans = stored(known.groupBy("id").agg(F.min("set").alias("set"), F.max("set").alias("high")))
+    several = known.join(spans.filter("set < high").select("id", F.col("set").alias("low")), "id").filter("set != low")
+    roots = connected_components(links.union(several.select("set", "low"))).toDF("set", "root")
+    found = spans.join(roots, "set", "left").select("id", F.coalesce("root", "set").alias("root"))
+    return described.join(found, "id", "left").select(
         F.col("id").cast(docs.schema[id_col].dataType).alias(id_col),
-        "n_shingles",
-        F.coalesce("component_id", "id").alias("component_id"),
+        F.col("size").alias("n_shingles"),
+        F.coalesce("root", "id").alias("component_id"),
     )

@@ -38,11 +38,27 @@ def test_matches_brute_force(spark, documents):
     rng.shuffle(rows)
     rows = [*enumerate(rows), (900, None), (901, ""), (902, " "), (903, "One two"), (904, "one TWO"), (905, "one two x")]
     rows += [(1000 - n, rows[0][1] + "") for n in range(50)]
-    for width in (4, 5):
-        got = near_copies(documents(rows), width=width).collect()
+    # Small blocks deal the larger groups over several tasks.
+    for width, block in ((4, 1 << 18), (5, 1 << 18), (4, 900)):
+        got = near_copies(documents(rows), width=width, block_shingles=block).collect()
         assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == brute_force(rows, width, 80)
 
 
+def test_large_group_of_alike_texts_below_the_limit(spark, documents):
+    rng = random.Random(3)
+    text = [f"w{n}" for n in range(120)]
+    rows = []
+    for number in range(300):
+        # Each copy differs from the original in so many places that few copies are linked with others.
+        places = rng.sample(range(120), rng.choice((2, 4, 6, 7)))
+        rows.append((number, " ".join(f"x{number}" if n in places else w for n, w in enumerate(text))))
+    expected = brute_force(rows, 4, 80)
+    assert 20 < len({root for _, root in expected.values()}) < 280
+    for block in (1 << 18, 4000):
+        got = near_copies(documents(rows), width=4, block_shingles=block).collect()
+        assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == expected
+
+
 def test_repeated_rows_missing_ids_and_empty_table(spark, documents):
     text, other = "a b c d e f g", "q r s t u v w"
     got = near_copies(documents([(5, text), (5, text), (None, text), (7, text), (7, other), (9, other)]), width=4)
