@@ -9,7 +9,8 @@ from clickflow.config import LOG_FILE_PATTERN
 
 
 def _whole(pattern: str) -> str:
-    return f"^(?:{pattern})$"
+    # ``$`` would also match before a line break at the end.
+    return rf"^(?:{pattern})\z"
 
 
 def is_loadable_name(name: Column, pattern: str = LOG_FILE_PATTERN) -> Column:

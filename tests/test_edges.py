@@ -287,3 +287,10 @@ def test_header_only_and_empty_folders_load_cleanly(spark, tmp_path):
     empty = tmp_path / "empty"
     empty.mkdir()
     assert ingest.ingest_backlog(spark, str(empty), wh).files == []
+
+
+def test_name_that_ends_in_a_line_break_is_not_loadable(spark):
+    name = "apache_access-p-pal-2020.03.01.csv"
+    rows = spark.createDataFrame([(name,), (name + "\n",)], "name string")
+    got = rows.select(cf.is_loadable_name(F.col("name")), cf.file_date(F.col("name")).isNotNull()).collect()
+    assert [tuple(r) for r in got] == [(True, True), (False, False)]
