@@ -17,7 +17,7 @@ from clickflow.llm.packing import pack_documents
 from clickflow.llm.quality import fit_quality, score_quality
 from clickflow.llm.repeated_bytes import remove_repeated_bytes
 from clickflow.llm.repeated_passages import remove_repeated_passages
-from clickflow.llm.segmentations import decode, sample_segmentations
+from clickflow.llm.segmentations import sample_segmentations
 from clickflow.llm.token_counts import count_tokens
 from clickflow.llm.toxicity import fit_toxicity, score_toxicity
 from clickflow.sources.tables import read_table
@@ -91,7 +91,7 @@ def sampled_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Two different piece sequences of each document, and whether all decode to its exact text."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    found = decode(sample_segmentations(docs, model), model, "pieces")
+    found = sample_segmentations(docs, model, decoded_col="decoded")
     exact = F.forall("decoded", lambda text: text == F.coalesce("text", F.lit("")))
     return found.withColumn("exact", exact).drop("text", "decoded")
 

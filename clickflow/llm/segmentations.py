@@ -27,6 +27,8 @@ from clickflow.llm.maptexts import map_texts
 
 # Text whose lattices are held at once; they take about a hundred times as much memory.
 BATCH = 1 << 18
+# Bits of a key that tell apart most byte strings.
+LOW_BITS = (1 << 18) - 1
 
 
 class Pieces:
@@ -38,24 +40,32 @@ class Pieces:
         model = SentencePieceProcessor(model_file=model_path)
         size = model.get_piece_size()
         self.raw = [b""] * size
-        self.by_length: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        # For each length: keys of pieces, their numbers, and which low bits of keys open a piece.
+        self.by_length: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]] = {}
         self.bytes = np.zeros(256, np.int64)
         # Pieces are ordered by how early they were merged, so a piece's rank tells its frequency.
         self.weight = -np.log(np.arange(size) + 10.0)
-        found: dict[int, list[tuple[int, int]]] = {}
+        whole = []
         for number in range(size):
             if model.is_byte(number):
                 value = int(model.id_to_piece(number)[3:5], 16)
                 self.bytes[value], self.raw[number] = number, bytes([value])
                 self.weight[number] = -2 * np.log(size)
             elif not (model.is_control(number) or model.is_unknown(number) or model.is_unused(number)):
-                raw = self.raw[number] = model.id_to_piece(number).replace("▁", " ").encode()
-                data = np.frombuffer(raw + bytes(8), np.uint8)
-                key = int(T.hash_words(data, np.array([0]), np.array([len(raw)]))[0])
-                found.setdefault(len(raw), []).append((key, number))
-        for length, pairs in found.items():
-            keys, numbers = zip(*sorted(pairs), strict=True)
-            self.by_length[length] = np.array(keys, np.uint64), np.array(numbers)
+                self.raw[number] = model.id_to_piece(number).replace("▁", " ").encode()
+                whole.append(number)
+        numbers = np.array(whole, np.int64)
+        lengths = np.array([len(self.raw[n]) for n in whole], np.int64)
+        data = np.frombuffer(b"".join(self.raw[n] for n in whole) + bytes(8), np.uint8)
+        starts = np.cumsum(lengths) - lengths
+        for width in range(1, int(lengths.max(initial=0)) + 1):
+            long = lengths >= width
+            keys = T.hash_words(data, starts[long], starts[long] + width)
+            opens = np.zeros(LOW_BITS + 1, bool)
+            opens[keys & np.uint64(LOW_BITS)] = True
+            own = lengths[long] == width
+            order = np.argsort(keys[own])
+            self.by_length[width] = keys[own][order], numbers[long][own][order], opens
 
 
 @cache
@@ -81,24 +91,29 @@ class _Lattice:
         at = np.arange(size) + np.repeat(starts - self.first[:-1], length)
         text = np.append(data[at], np.zeros(8, np.uint8))
         self.left = np.repeat(self.first[1:], length) - np.arange(size)
-        # Long pieces come first at each byte, single bytes last: that is how likely they are.
-        edges = []
-        for width, (keys, numbers) in sorted(pieces.by_length.items(), reverse=True):
-            place = np.flatnonzero(self.left >= width)
+        edges, place = [(np.arange(size), pieces.bytes[text[:size]], 1)], np.arange(size)
+        for width, (keys, numbers, opens) in pieces.by_length.items():
+            place = place[self.left[place] >= width]
             own = T.hash_words(text, place, place + width)
-            # Most byte ranges are no piece, which their low bits usually show.
-            maybe = np.zeros(1 << 16, bool)
-            maybe[keys & np.uint64(65535)] = True
-            likely = maybe[own & np.uint64(65535)]
+            # Where no piece opens with these bytes, none that is longer can start either.
+            likely = opens[own & np.uint64(LOW_BITS)]
             place, own = place[likely], own[likely]
-            slot = np.minimum(np.searchsorted(keys, own), len(keys) - 1)
-            hit = keys[slot] == own
-            edges.append((place[hit], numbers[slot[hit]], np.full(int(hit.sum()), width)))
-        edges.append((np.arange(size), pieces.bytes[text[:size]], np.ones(size, np.int64)))
-        start, piece, width = (np.concatenate(x) for x in zip(*edges, strict=True))
-        order = np.argsort(start, kind="stable")
-        start, self.piece, self.to = start[order], piece[order], (start + width)[order]
-        self.edges = np.searchsorted(start, np.arange(size + 1))
+            if len(keys):
+                slot = np.minimum(np.searchsorted(keys, own), len(keys) - 1)
+                hit = keys[slot] == own
+                edges.append((place[hit], numbers[slot[hit]], width))
+        # Long pieces come first at each byte, single bytes last: that is how likely they are.
+        edges.reverse()
+        count = np.zeros(size, np.int64)
+        for place, _, _ in edges:
+            count[place] += 1
+        self.edges = np.concatenate([[0], np.cumsum(count)])
+        start, free = np.repeat(np.arange(size), count), self.edges[:-1].copy()
+        self.piece, self.to = np.empty(len(start), np.int64), np.empty(len(start), np.int64)
+        for place, piece, width in edges:
+            slot = free[place]
+            self.piece[slot], self.to[slot] = piece, place + width
+            free[place] += 1
         # Sums over all ways from a byte to the end of its word, from the ends backwards.
         ahead, weight = np.zeros(size + 1), pieces.weight[self.piece]
         left = self.left[start].astype(np.uint16 if self.left.max(initial=0) < 65536 else np.int64)
@@ -277,7 +292,13 @@ def decode(docs: DataFrame, model_path: str, pieces_col: str, decoded_col: str =
 
 
 def sample_segmentations(
-    docs: DataFrame, model_path: str, id_col: str = "doc_id", text_col: str = "text", k: int = 2, seed: int = 0
+    docs: DataFrame,
+    model_path: str,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    k: int = 2,
+    seed: int = 0,
+    decoded_col: str | None = None,
 ) -> DataFrame:
     """Adds up to ``k`` different segmentations of each whole text, drawn without replacement.
 
@@ -287,16 +308,25 @@ def sample_segmentations(
     search stopped. Draws
     depend on ``seed``, the row's id and its text only. Every segmentation decodes to the exact
     text. A text with fewer ways returns them all; null and empty texts have one, without pieces.
+
+    With ``decoded_col``, a column of that name has the texts that the pieces decode to, as ``decode``
+    gives them, without sending all pieces to another Python stage.
     """
     added = "pieces array<array<int>>, log_probs array<double>, log_inclusion array<double>"
+    if decoded_col is not None:
+        added += f", `{decoded_col}` array<string>"
     keyed = docs.withColumn("pieces", F.xxhash64(F.lit(seed), F.col(id_col), F.col(text_col)))
 
     def start():
         pieces = _pieces(model_path)
+        raw = pa.array(pieces.raw, pa.binary())
 
         def work(rows: pa.RecordBatch) -> dict[str, pa.Array]:
             texts = rows.column(text_col)
-            return _sample(pieces, texts, rows.column("pieces").to_numpy().view(np.uint64), k)
+            made = _sample(pieces, texts, rows.column("pieces").to_numpy().view(np.uint64), k)
+            if decoded_col is not None:
+                made[decoded_col] = _decoded(raw, made["pieces"])
+            return made
 
         return work
 
