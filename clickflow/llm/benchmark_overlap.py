@@ -2,16 +2,16 @@
 
 A text's fingerprints are the smallest hashes of ``GRAM`` consecutive words within each run of
 neighbouring grams. Two texts that share ``width`` words in a row therefore share a fingerprint,
-so looking up fingerprints misses no shared window, and only where one is found is the hit
+so joining fingerprints misses no shared window, and only where one is shared is the hit
 extended to whole windows and compared.
 
-The benchmark is the smaller side. It is sent to the tasks in blocks of bounded size, and each
-block takes one more look at the documents; neither side is shuffled.
+Both sides are tables of fingerprints that Spark joins. Nothing of the benchmark passes through
+the driver but the few widths of its windows.
 """
 
 from __future__ import annotations
 
-import math
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,10 +20,11 @@ from pyspark.sql import functions as F
 
 from clickflow.llm import textblocks as T
 from clickflow.llm.maptexts import map_texts
+from clickflow.llm.stored import stored
 
 GRAM = 6
-# Text of the benchmark that is held in a task at once.
-BLOCK_BYTES = 16 << 20
+# Fingerprints of a benchmark that are sent to all tasks, some 50 MB; more are joined by a shuffle.
+SENT_PRINTS = 1_000_000
 
 
 def _words(column: pa.Array) -> tuple[T.Words, np.ndarray]:
@@ -33,76 +34,79 @@ def _words(column: pa.Array) -> tuple[T.Words, np.ndarray]:
     return words, T.hash_words(block.data, words.starts, words.ends)
 
 
-def _winnowed(hashes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """For the window at each word: its fingerprint, and a key of the whole window."""
-    grams = T.hash_windows(hashes, GRAM)
-    span = width - GRAM + 1
-    if len(grams) < span:
-        return grams[:0], grams[:0]
-    least = grams[: len(grams) - span + 1].copy()
-    for k in range(1, span):
-        np.minimum(least, grams[k : k + len(least)], out=least)
-    return least, T.hash_windows(hashes, width)
-
-
-class _Index:
-    """Windows of benchmark items. ``keys`` is sorted; ``items`` has the item of each key."""
-
-    def __init__(self, items: pa.Table, width: int, short_items: bool):
-        words, hashes = _words(items["text"].combine_chunks())
-        self.width, self.names = width, items["item_id"].to_pylist()
-        least, keys = _winnowed(hashes, width)
-        starts = T.window_starts(words.first, width)
-        self.prints = np.sort(least[starts])
-        # One bit for each value of the low 20 bits turns most words away at once.
-        self.maybe = np.zeros(1 << 20, bool)
-        self.maybe[self.prints & np.uint64((1 << 20) - 1)] = True
-        self.by_width = {width: self._sorted(keys[starts], words.rows()[starts])}
-        # An item of fewer words is one window of its own width.
-        sizes = words.counts() if short_items else np.zeros(0, np.int64)
-        for size in sorted(set(sizes[(sizes > 0) & (sizes < width)].tolist())):
-            rows = np.flatnonzero(sizes == size)
-            self.by_width[size] = self._sorted(T.hash_windows(hashes, size)[words.first[rows]], rows)
-
-    @staticmethod
-    def _sorted(keys: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        order = np.argsort(keys)
-        return keys[order], rows[order]
-
-    def find(self, hashes: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-        """Places where a window of ``size`` words may be one of an item's, and its key."""
-        if size < self.width:
-            keys = T.hash_windows(hashes, size)
-            return np.arange(len(keys)), keys
-        least, keys = _winnowed(hashes, size)
-        at = np.flatnonzero(self.maybe[least & np.uint64((1 << 20) - 1)])
-        at = at[_contains(self.prints, least[at])]
-        return at, keys[at]
-
-
-def _contains(ranked: np.ndarray, values: np.ndarray) -> np.ndarray:
-    if not len(ranked):
-        return np.zeros(len(values), bool)
-    return ranked[np.minimum(np.searchsorted(ranked, values), len(ranked) - 1)] == values
-
-
-def _hits(index: _Index, words: T.Words, hashes: np.ndarray) -> tuple[np.ndarray, set[tuple[int, str]]]:
-    """Words inside any item's window, and (row, item id) of all windows found."""
-    hit, found = np.zeros(len(hashes), bool), set()
-    for size, (keys, items) in index.by_width.items():
-        at, own = index.find(hashes, size)
-        same = _contains(keys, own)
-        at, own = at[same], own[same]
-        rows = np.searchsorted(words.first, at, "right") - 1
-        inside = at + size <= words.first[rows + 1]
-        at, own, rows = at[inside], own[inside], rows[inside]
-        hit |= T.covered(len(hashes), at, size)
-        first, last = np.searchsorted(keys, own), np.searchsorted(keys, own, "right")
-        counts = last - first
-        which = np.repeat(first - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
-        pairs = np.unique(np.repeat(rows, counts) * len(index.names) + items[which])
-        found.update((int(p) // len(index.names), index.names[int(p) % len(index.names)]) for p in pairs)
-    return hit, found
+def _windows(words: T.Words, hashes: np.ndarray, size: int, width: int) -> tuple[np.ndarray, ...]:
+    """All windows of ``size`` words: row, first word, fingerprint and a key of the whole window.
+
+    The fingerprint of a window of fewer than ``width`` words is its key.
+    """
+    at, keys = T.window_starts(words.first, size), T.hash_windows(hashes, size)
+    prints = keys
+    if size == width:
+        grams = T.hash_windows(hashes, GRAM)
+        prints = grams[: len(keys)].copy()
+        for k in range(1, width - GRAM + 1):
+            np.minimum(prints, grams[k : k + len(keys)], out=prints)
+    return np.searchsorted(words.first, at, "right") - 1, at, prints[at].view(np.int64), keys[at].view(np.int64)
+
+
+def _rows_of_texts(texts: DataFrame, schema: str, work: Callable[[pa.RecordBatch], Iterator[list]]) -> DataFrame:
+    """The rows that ``work`` yields, as lists of columns, for a few megabytes of ``text`` at a time."""
+    names = [part.split()[0] for part in schema.split(", ")]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for a, b in T.slices(batch.column("text")):
+                for columns in work(batch.slice(a, b - a)):
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=names)
+
+    return texts.mapInArrow(run, schema)
+
+
+def _item_windows(items: DataFrame, width: int, short_items: bool) -> DataFrame:
+    """Every window of every item."""
+
+    def work(rows: pa.RecordBatch) -> Iterator[list]:
+        words, hashes = _words(rows.column("text"))
+        for size in range(1 if short_items else width, width + 1):
+            row, _, prints, keys = _windows(words, hashes, size, width)
+            # An item of fewer words is one window of its own width.
+            own = (words.counts()[row] == size) | (size == width)
+            names = rows.column("item_id").take(pa.array(row[own]))
+            yield [np.full(len(names), size, np.int32), prints[own], keys[own], names]
+
+    return _rows_of_texts(items, "size int, print long, window long, item_id string", work)
+
+
+def _fingerprints(texts: DataFrame, sizes: list[int], width: int) -> DataFrame:
+    """Fingerprints of every text; neighbouring windows with the same one give one row."""
+
+    def work(rows: pa.RecordBatch) -> Iterator[list]:
+        words, hashes = _words(rows.column("text"))
+        for size in sizes:
+            row, _, prints, _ = _windows(words, hashes, size, width)
+            new = np.ones(len(row), bool)
+            new[1:] = (prints[1:] != prints[:-1]) | (row[1:] != row[:-1])
+            yield [rows.column("digest").take(pa.array(row[new])), prints[new]]
+
+    return _rows_of_texts(texts, "digest binary, print long", work)
+
+
+def _extended(texts: DataFrame, sizes: list[int], width: int) -> DataFrame:
+    """Whole windows of each text at the fingerprints in its column ``prints``."""
+
+    def work(rows: pa.RecordBatch) -> Iterator[list]:
+        words, hashes = _words(rows.column("text"))
+        shared = rows.column("prints")
+        # Another text's fingerprint only adds a window that the comparison of keys turns away.
+        wanted = np.unique(shared.flatten().to_numpy())
+        for size in sizes:
+            row, at, prints, keys = _windows(words, hashes, size, width)
+            own = np.isin(prints, wanted)
+            row, at, keys = row[own], at[own], keys[own]
+            place = (at - words.first[row]).astype(np.int32)
+            yield [rows.column("digest").take(pa.array(row)), place, np.full(len(row), size, np.int32), keys]
+
+    return _rows_of_texts(texts, "digest binary, at int, size int, window long", work)
 
 
 def find_benchmark_passages(
@@ -112,7 +116,7 @@ def find_benchmark_passages(
     item_col: str = "item_id",
     item_text_col: str = "text",
     width: int = 10,
-    block_bytes: int = BLOCK_BYTES,
+    sent_prints: int = SENT_PRINTS,
     short_items: bool = True,
 ) -> DataFrame:
     """Adds to each document what it shares with benchmark items.
@@ -123,45 +127,50 @@ def find_benchmark_passages(
     occurrence of a window; ``hit_words``, these words as a bitmap, first word in the highest bit;
     ``item_ids``, the ids, as text and in text order, of items whose windows occur. Null texts have
     no words. Items that share an id count as one; those without an id mark words but aren't named.
-    ``width`` must be ``GRAM`` at least.
+    ``width`` must be ``GRAM`` at least. A benchmark with up to ``sent_prints`` different
+    fingerprints is sent to all tasks; a larger one is joined by a shuffle of fingerprints.
     """
     if width < GRAM:
         raise ValueError(f"width must be at least {GRAM}")
     items = benchmark.select(F.col(item_col).cast("string").alias("item_id"), F.col(item_text_col).alias("text"))
-    total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = max(1, math.ceil(total / block_bytes))
+    windows = stored(_item_windows(items, width, short_items).distinct())
+    sizes = sorted(r.size for r in windows.select("size").distinct().collect())
+    prints = windows.select("print").distinct()
+    if prints.count() <= sent_prints:
+        prints = F.broadcast(prints)
+
+    # Equal texts have equal hits, so texts are told apart by their digests alone.
+    digest = F.unhex(F.md5(F.col(text_col).cast("binary")))
+    texts = docs.select(digest.alias("digest"), F.col(text_col).alias("text")).dropna()
+    shared = _fingerprints(texts, sizes, width).join(prints, "print", "left_semi")
+    shared = stored(shared.groupBy("digest").agg(F.collect_set("print").alias("prints")))
+    named = windows.groupBy("size", "window").agg(F.collect_set("item_id").alias("items"))
+    found = _extended(texts.join(shared, "digest"), sizes, width).distinct().join(named, ["size", "window"])
+    found = found.groupBy(F.col("digest").alias("_digest")).agg(
+        F.collect_set(F.struct("at", "size")).alias("_places"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("item_ids"),
+    )
+
+    def start():
+        def work(rows: pa.RecordBatch) -> dict[str, pa.Array]:
+            words = _words(rows.column(text_col))[0]
+            places, ids = rows.column("_places"), rows.column("item_ids")
+            row = np.repeat(np.arange(len(places)), places.value_lengths().fill_null(0).to_numpy())
+            at, size = (places.flatten().field(k).to_numpy() for k in ("at", "size"))
+            hit = np.zeros(int(words.first[-1]), bool)
+            for own in np.unique(size):
+                hit |= T.covered(len(hit), (words.first[row] + at)[size == own], int(own))
+            own = [hit[a:b] for a, b in zip(words.first[:-1], words.first[1:], strict=True)]
+            return {
+                "n_words": pa.array(words.counts(), pa.int64()),
+                "n_hit": pa.array([int(x.sum()) for x in own], pa.int64()),
+                "hit_words": pa.array([np.packbits(x).tobytes() for x in own], pa.binary()),
+                "item_ids": ids.fill_null(pa.scalar([], ids.type)),
+            }
+
+        return work
+
     added = "n_words long, n_hit long, hit_words binary, item_ids array<string>"
-    found = docs.withColumns({"hit_words": F.lit(None).cast("binary"), "item_ids": F.lit(None).cast("array<string>")})
-    for number in range(blocks):
-        block = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == number)
-        sent = docs.sparkSession.sparkContext.broadcast(_Index(block.toArrow(), width, short_items))
-
-        def start(sent=sent):
-            index = sent.value
-
-            def work(rows: pa.RecordBatch) -> dict[str, pa.Array]:
-                words, hashes = _words(rows.column(text_col))
-                hit, pairs = _hits(index, words, hashes)
-                before = rows.column("item_ids").to_pylist()
-                ids = [set(x or ()) for x in before]
-                for row, item in pairs:
-                    if item is not None:
-                        ids[row].add(item)
-                maps, counts = [], []
-                for old, a, b in zip(rows.column("hit_words").to_pylist(), words.first[:-1], words.first[1:], strict=True):
-                    own = hit[a:b]
-                    if old is not None:
-                        own = own | np.unpackbits(np.frombuffer(old, np.uint8), count=b - a).astype(bool)
-                    maps.append(np.packbits(own).tobytes())
-                    counts.append(int(own.sum()))
-                return {
-                    "n_words": pa.array(words.counts(), pa.int64()),
-                    "n_hit": pa.array(counts, pa.int64()),
-                    "hit_words": pa.array(maps, pa.binary()),
-                    "item_ids": pa.array([sorted(x) for x in ids], pa.list_(pa.string())),
-                }
-
-            return work
-
-        found = map_texts(found, text_col, start, added)
-    return found
+    kept = docs.drop(*(c for c in ("n_words", "n_hit", "hit_words", "item_ids") if c != text_col))
+    marked = kept.withColumn("_digest", digest).join(stored(found), "_digest", "left")
+    return map_texts(marked, text_col, start, added).drop("_digest", "_places")

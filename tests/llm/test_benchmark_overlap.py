@@ -34,8 +34,8 @@ def test_matches_brute_force(spark, documents):
     docs = [(n, text(rng.randrange(0, 80)) + ", " + (rng.choice(items)[1] or "").upper()) for n in range(80)]
     docs += [(100, None), (101, ""), (102, "x only THREE-words; " * 2000)]
     bench = spark.createDataFrame(items, "item_id int, text string")
-    for width, block in ((10, 1 << 20), (7, 100)):
-        got = find_benchmark_passages(documents(docs), bench, width=width, block_bytes=block).collect()
+    for width, sent in ((10, 1 << 20), (7, 0)):
+        got = find_benchmark_passages(documents(docs), bench, width=width, sent_prints=sent).collect()
         assert {r.doc_id: (r.n_words, r.n_hit, r.item_ids) for r in got} == {
             i: brute_force(t, items, width) for i, t in docs
         }
