@@ -104,9 +104,31 @@ def _extended(texts: DataFrame, sizes: list[int], width: int) -> DataFrame:
             own = np.isin(prints, wanted)
             row, at, keys = row[own], at[own], keys[own]
             place = (at - words.first[row]).astype(np.int32)
-            yield [rows.column("digest").take(pa.array(row)), place, np.full(len(row), size, np.int32), keys]
+            yield [rows.column("digest").take(pa.array(row)), words.counts()[row], place, np.full(len(row), size, np.int32), keys]
 
-    return _rows_of_texts(texts, "digest binary, at int, size int, window long", work)
+    return _rows_of_texts(texts, "digest binary, words long, at int, size int, window long", work)
+
+
+def _word_maps(found: DataFrame) -> DataFrame:
+    """Adds which of a text's ``words`` lie in the windows at ``places``, and how many do."""
+
+    def start():
+        def work(rows: pa.RecordBatch) -> dict[str, pa.Array]:
+            places, first = rows.column("places"), np.concatenate([[0], np.cumsum(rows.column("words").to_numpy())])
+            row = np.repeat(np.arange(len(places)), places.value_lengths().to_numpy())
+            at, size = (places.flatten().field(k).to_numpy() for k in ("at", "size"))
+            hit = np.zeros(int(first[-1]), bool)
+            for one in np.unique(size):
+                hit |= T.covered(len(hit), (first[row] + at)[size == one], int(one))
+            own = [hit[a:b] for a, b in zip(first[:-1], first[1:], strict=True)]
+            return {
+                "hits": pa.array([int(x.sum()) for x in own], pa.int64()),
+                "map": pa.array([np.packbits(x).tobytes() for x in own], pa.binary()),
+            }
+
+        return work
+
+    return map_texts(found, "digest", start, "hits long, map binary")
 
 
 def find_benchmark_passages(
@@ -146,31 +168,27 @@ def find_benchmark_passages(
     shared = stored(shared.groupBy("digest").agg(F.collect_set("print").alias("prints")))
     named = windows.groupBy("size", "window").agg(F.collect_set("item_id").alias("items"))
     found = _extended(texts.join(shared, "digest"), sizes, width).distinct().join(named, ["size", "window"])
-    found = found.groupBy(F.col("digest").alias("_digest")).agg(
-        F.collect_set(F.struct("at", "size")).alias("_places"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("item_ids"),
+    found = found.groupBy("digest", "words").agg(
+        F.collect_set(F.struct("at", "size")).alias("places"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"),
     )
+    found = stored(_word_maps(found).select(F.col("digest").alias("_digest"), "hits", "map", "items"))
 
     def start():
         def work(rows: pa.RecordBatch) -> dict[str, pa.Array]:
-            words = _words(rows.column(text_col))[0]
-            places, ids = rows.column("_places"), rows.column("item_ids")
-            row = np.repeat(np.arange(len(places)), places.value_lengths().fill_null(0).to_numpy())
-            at, size = (places.flatten().field(k).to_numpy() for k in ("at", "size"))
-            hit = np.zeros(int(words.first[-1]), bool)
-            for own in np.unique(size):
-                hit |= T.covered(len(hit), (words.first[row] + at)[size == own], int(own))
-            own = [hit[a:b] for a, b in zip(words.first[:-1], words.first[1:], strict=True)]
-            return {
-                "n_words": pa.array(words.counts(), pa.int64()),
-                "n_hit": pa.array([int(x.sum()) for x in own], pa.int64()),
-                "hit_words": pa.array([np.packbits(x).tobytes() for x in own], pa.binary()),
-                "item_ids": ids.fill_null(pa.scalar([], ids.type)),
-            }
+            counts = _words(rows.column(text_col))[0].counts()
+            return {"n_words": pa.array(counts, pa.int64())}
 
         return work
 
-    added = "n_words long, n_hit long, hit_words binary, item_ids array<string>"
-    kept = docs.drop(*(c for c in ("n_words", "n_hit", "hit_words", "item_ids") if c != text_col))
-    marked = kept.withColumn("_digest", digest).join(stored(found), "_digest", "left")
-    return map_texts(marked, text_col, start, added).drop("_digest", "_places")
+    # Words are counted before the join, which then needn't move texts that the caller doesn't use.
+    counted = map_texts(docs.withColumn("_digest", digest), text_col, start, "n_words long")
+    own = [counted[c] for c in docs.columns if c not in ("n_words", "n_hit", "hit_words", "item_ids")]
+    none = F.unhex(F.repeat(F.lit("00"), F.ceil(counted["n_words"] / 8).cast("int")))
+    return counted.join(found, "_digest", "left").select(
+        *own,
+        counted["n_words"],
+        F.coalesce(found["hits"], F.lit(0)).alias("n_hit"),
+        F.coalesce(found["map"], none).alias("hit_words"),
+        F.coalesce(found["items"], F.array().cast("array<string>")).alias("item_ids"),
+    )

@@ -39,6 +39,9 @@ def test_matches_brute_force(spark, documents):
         assert {r.doc_id: (r.n_words, r.n_hit, r.item_ids) for r in got} == {
             i: brute_force(t, items, width) for i, t in docs
         }
+        for r in got:
+            assert len(r.hit_words) == -(-r.n_words // 8)
+            assert sum(byte.bit_count() for byte in r.hit_words) == r.n_hit
 
 
 def test_empty_tables_and_clashing_names(spark, documents):
