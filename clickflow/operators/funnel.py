@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from clickflow.config import FUNNEL_CHANNELS, LOCAL_OFFSET_HOURS
 from clickflow.functions import local_time
+from clickflow.operators.reports import count_sessions
 
 
 def step_numbers(steps: DataFrame) -> list[int]:
@@ -71,8 +72,8 @@ def funnel_comparison(
     columns: dict[int, list[str]] = {}
     for s in numbers:
         reached = F.col("last_step") >= F.lit(s)
-        aggs.append(F.count_if((F.col("channel") == web_channel) & reached).alias(f"_w{s}"))
-        aggs.append(F.count_if((F.col("channel") == mobile_channel) & reached).alias(f"_m{s}"))
+        aggs.append(count_sessions(sessions, (F.col("channel") == web_channel) & reached).alias(f"_w{s}"))
+        aggs.append(count_sessions(sessions, (F.col("channel") == mobile_channel) & reached).alias(f"_m{s}"))
         columns[s] = [f"_w{s}", f"_m{s}"]
     if not numbers:
         raise ValueError(f"step table has no step at or above {from_step}")

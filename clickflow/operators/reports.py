@@ -2,11 +2,13 @@
 
 Each report aggregates the sessions first and joins the small step or country dimension to
 the aggregated rows, so joins touch a handful of rows whatever the data size.
+
+Counts also work on rows that stand for several sessions, as ``session_counts`` gives them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickflow.config import BOOKING_STEP, LOCAL_OFFSET_HOURS, REPORT_CONTINENTS, REPORT_DAYS
@@ -20,6 +22,36 @@ PERCENTILE_ACCURACY = 10_000
 DISTINCT_RSD = 0.005
 
 
+def session_counts(sessions: DataFrame) -> DataFrame:
+    """Sessions counted once by all that the reports ask for, in column ``n_sessions``.
+
+    Each session counts in three groupings, told apart by ``grouping``: ``start`` (channel, last
+    step, start hour), ``end`` (the same with the end hour) and ``country``. Columns outside a row's
+    grouping are null. ``whole_minutes`` sums the sessions' lengths, each without its seconds. The
+    number of rows follows the hours, channels, steps and countries, not the sessions.
+    """
+    start, end = (F.date_trunc("hour", c).cast("timestamp_ntz").alias(c) for c in ("session_start_time", "session_end_time"))
+    place = ["continent_code", "country_code", "country_name"]
+    rows = sessions.select("channel", "last_step", start, end, *place, F.expr("session_duration div 60").alias("_minutes"))
+    flow = [rows["channel"], rows["last_step"]]
+    keys = [*flow, rows["session_start_time"], rows["session_end_time"], *(rows[c] for c in place)]
+    sets = [[*flow, rows["session_start_time"]], [*flow, rows["session_end_time"]], [rows[c] for c in place]]
+    grouping = F.when(F.grouping("session_start_time") == 0, "start").when(F.grouping("session_end_time") == 0, "end")
+    return rows.groupingSets(sets, *keys).agg(
+        grouping.otherwise("country").alias("grouping"),
+        F.count(F.lit(1)).alias("n_sessions"),
+        F.sum("_minutes").alias("whole_minutes"),
+    )
+
+
+def count_sessions(sessions: DataFrame, condition: Column | None = None) -> Column:
+    """Aggregate for the number of sessions, or of those that meet a condition."""
+    if "n_sessions" in sessions.columns:
+        counted = F.col("n_sessions") if condition is None else F.when(condition, F.col("n_sessions"))
+        return F.coalesce(F.sum(counted), F.lit(0))
+    return F.count(F.lit(1)) if condition is None else F.count_if(condition)
+
+
 def _is_booking(booking_step: int):
     return F.col("last_step") == F.lit(booking_step)
 
@@ -34,7 +66,7 @@ def _per_local_hour(sessions: DataFrame, value_name: str, offset_hours: int, day
     hour = F.hour(local_time(F.col("session_start_time"), offset_hours)).cast("int")
     return (
         sessions.groupBy(hour.alias("session_time"))
-        .agg(F.count(F.lit(1)).alias("_n"))
+        .agg(count_sessions(sessions).alias("_n"))
         .select("session_time", F.expr(f"_n div {int(days)}").cast("bigint").alias(value_name))
     )
 
@@ -60,7 +92,7 @@ def bookings_by_hour(
 
 def visitors_by_channel(sessions: DataFrame) -> DataFrame:
     """Sessions (visitors) per channel, exactly as stored."""
-    return sessions.groupBy("channel").agg(F.count(F.lit(1)).alias("visitors"))
+    return sessions.groupBy("channel").agg(count_sessions(sessions).alias("visitors"))
 
 
 def bookings_by_channel(sessions: DataFrame, booking_step: int = BOOKING_STEP) -> DataFrame:
@@ -68,14 +100,14 @@ def bookings_by_channel(sessions: DataFrame, booking_step: int = BOOKING_STEP) -
     return (
         completed_bookings(sessions, booking_step)
         .groupBy("channel")
-        .agg(F.count(F.lit(1)).alias("bookings"))
+        .agg(count_sessions(sessions).alias("bookings"))
     )
 
 
 def exits_by_step(sessions: DataFrame, steps: DataFrame) -> DataFrame:
     """Sessions per channel and highest step, named; step-0 sessions are absent."""
     counts = sessions.groupBy("channel", "last_step").agg(
-        F.count(F.lit(1)).alias("count_per_step")
+        count_sessions(sessions).alias("count_per_step")
     )
     return (
         counts.join(_step_names(steps), F.col("last_step") == F.col("_step"), "inner")
@@ -92,7 +124,7 @@ def bookings_per_day(
     return (
         completed_bookings(sessions, booking_step)
         .groupBy(day.alias("booking_date"), "channel")
-        .agg(F.count(F.lit(1)).alias("count"))
+        .agg(count_sessions(sessions).alias("count"))
     )
 
 
@@ -102,11 +134,11 @@ def duration_by_last_step(sessions: DataFrame, steps: DataFrame) -> DataFrame:
     Each duration is floored to minutes first. The rounded mean is computed in integers,
     ``(2 * sum + n) div (2 * n)``, so it is exact at any scale.
     """
-    minutes = F.expr("session_duration div 60")
+    minutes = F.col("whole_minutes") if "n_sessions" in sessions.columns else F.expr("session_duration div 60")
     per_step = (
         sessions.where(F.col("last_step") > 0)
         .groupBy("last_step")
-        .agg(F.sum(minutes).alias("_sum"), F.count(F.lit(1)).alias("_n"))
+        .agg(F.sum(minutes).alias("_sum"), count_sessions(sessions).alias("_n"))
         .withColumn("avg_session_in_mins", F.expr("(2 * _sum + _n) div (2 * _n)").cast("bigint"))
     )
     return (
@@ -129,7 +161,7 @@ def visitors_by_country(
     counts = (
         region_filter(sessions, continents)
         .groupBy("country_code", "country_name")
-        .agg(F.count(F.lit(1)).alias("number_of_visitors"))
+        .agg(count_sessions(sessions).alias("number_of_visitors"))
     )
     return (
         counts.join(_alpha3(countries), F.col("country_code") == F.col("_alpha2"), "left")
@@ -162,8 +194,8 @@ def channel_share(sessions: DataFrame, booking_step: int = BOOKING_STEP) -> Data
     The totals are window sums over the per-channel rows, one row per channel.
     """
     per_channel = sessions.groupBy("channel").agg(
-        F.count(F.lit(1)).alias("visitors"),
-        F.count_if(_is_booking(booking_step)).alias("bookings"),
+        count_sessions(sessions).alias("visitors"),
+        count_sessions(sessions, _is_booking(booking_step)).alias("bookings"),
     )
     everything = Window.partitionBy()
     return (
