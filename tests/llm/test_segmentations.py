@@ -10,8 +10,10 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from clickflow.llm import segmentations
+from clickflow.llm import textblocks as T
 from clickflow.llm.queries import sampled_pieces
-from clickflow.llm.segmentations import _pieces, _sample, decode, sample_segmentations
+from clickflow.llm.segmentations import _Lattice, _pieces, _sample, decode, sample_segmentations
 
 PATH = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "piece_bpe_32k.model")
 pytestmark = pytest.mark.skipif(not os.path.exists(PATH), reason="needs the folder of tokenizer files")
@@ -53,6 +55,30 @@ def test_pieces_stand_anywhere_in_long_runs():
     assert not any(all(place in ends for ends in borders) for place in (256, 512))
 
 
+def test_every_piece_is_found_at_every_byte_of_its_word():
+    pieces, words = _pieces(PATH), [" international", "   ", " é中文x", " a  ", " the", " \x00\U0001f600"]
+    block = T.text_block(pa.array(["".join(words)]))
+    ends = np.cumsum([len(w.encode()) for w in words])
+    lattice = _Lattice(pieces, block.data, np.append(0, ends[:-1]), ends)
+    known = {raw: i for i, raw in enumerate(pieces.raw) if raw and i not in set(pieces.bytes.tolist())}
+    at = 0
+    for word in (w.encode() for w in words):
+        for i in range(len(word)):
+            want = [(known[word[i:j]], at + j) for j in range(len(word), i, -1) if word[i:j] in known]
+            edges = slice(lattice.edges[at + i], lattice.edges[at + i + 1])
+            found = list(zip(lattice.piece[edges].tolist(), lattice.to[edges].tolist(), strict=True))
+            assert found == [*want, (pieces.bytes[word[i]], at + i + 1)]
+        at += len(word)
+
+
+def test_text_is_not_hashed_anew_for_each_length_of_pieces(monkeypatch):
+    pieces, calls = _pieces(PATH), []
+    hashed = T.hash_words
+    monkeypatch.setattr(segmentations.T, "hash_words", lambda *args: calls.append(1) or hashed(*args))
+    _sample(pieces, pa.array(["some words of text"]), np.zeros(1, np.uint64), 2)
+    assert len(calls) == 1
+
+
 def test_query_decodes_every_document(spark, tables_dir, monkeypatch):
     monkeypatch.setenv("TOKENIZER_DIR", os.path.dirname(PATH))
     got = sampled_pieces(spark, tables_dir)
@@ -60,6 +86,11 @@ def test_query_decodes_every_document(spark, tables_dir, monkeypatch):
     assert got.count() == got.filter("exact").count() > 0
 
 
+def test_inexact_texts_are_told_apart():
+    decoded = pa.array([["ab", "ab"], ["ab", "a"], [""], ["x"]])
+    assert segmentations._exact(decoded, pa.array(["ab", "ab", None, "y"])).to_pylist() == [True, False, True, False]
+
+
 def test_several_ways_decode_at_once(spark):
     rows = spark.createDataFrame([(1, "two words"), (2, None), (3, "é\n")], "doc_id int, text string")
     got = sample_segmentations(rows, PATH).withColumn("pieces", F.expr("if(doc_id = 3, null, pieces)"))
